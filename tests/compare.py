@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -51,7 +51,13 @@ def _rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _key(row: tuple) -> tuple:
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -71,5 +77,5 @@ def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str, ignore:
     want = sorted(_rows(expected_pdf, keep), key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (keep, g, w)
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), (keep, g, w)
     return len(got)

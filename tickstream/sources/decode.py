@@ -19,9 +19,17 @@ NEWS_FIELDS = tuple(f.name for f in schemas.NEWS_VALUE.fields)
 
 
 def decode_value(records: DataFrame, value_schema, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Parse each record's UTF-8 JSON ``value`` with ``value_schema`` and flatten it."""
+    """Parse each record's UTF-8 JSON ``value`` with ``value_schema`` and flatten it.
+
+    The parsed struct is unpacked with a generator (``inline`` of a
+    one-element array).  Filters on decoded fields then stay above the
+    parse: pushed below it, as Catalyst does with a plain projection, each
+    filtered field would re-parse the JSON, and ahead of an exchange that
+    spreads the records the parse would even run before the spreading.
+    A null value unpacks to a row of nulls.
+    """
     parsed = F.from_json(F.col("value").cast("string"), value_schema)
-    return records.select(*keep, parsed.alias("_v")).select(*keep, "_v.*")
+    return records.select(*keep, F.inline(F.array(parsed)))
 
 
 def decode_trade_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

@@ -25,9 +25,37 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return reader.parquet(table_path(root, name))
 
 
+RECORD_ID = ("partition", "offset")
+
+
+def spread(df: DataFrame, keys: tuple[str, ...] = RECORD_ID) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    JSON decoding is the costly step of every feed job.  A capture written
+    as one large row group is read by one task; it is then hash-distributed
+    on the record id (deterministic, so a retried task sees the same rows)
+    and every core decodes a share.  Scans that already have enough splits,
+    the normal case for large feeds, are left alone: no shuffle is added
+    where the scan is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
+def spread_stream(df: DataFrame, keys: tuple[str, ...] = RECORD_ID) -> DataFrame:
+    """Hash-distribute each micro-batch of a record stream over the cluster's cores.
+
+    A file or topic source yields one task per file or topic partition; the
+    exchange lets every core decode a share of each batch.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def read_feed(spark: SparkSession, root: str, topic_table: str) -> DataFrame:
     """A topic captured as a table of Kafka records (key, value, partition, offset, ...)."""
-    return read_table(spark, root, topic_table, schemas.FEED_RECORD)
+    return spread(read_table(spark, root, topic_table, schemas.FEED_RECORD))
 
 
 def stream_feed(
