@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_for
+from tests.conftest import tables_dir
 from tickstream.plans import (
     alert_sql,
     alerts,
@@ -75,13 +76,15 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    c = duckdb_for(sf001)
-    yield c
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    root = tables_dir(request.param)
+    c = duckdb_for(root)
+    yield root, c
     c.close()
 
 
 @pytest.mark.parametrize("job,sql,ignore", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf001, con, job, sql, ignore):
-    assert_same_rows(job(spark, sf001), con, sql, ignore)
+def test_job_matches_sql(spark, tables, job, sql, ignore):
+    root, con = tables
+    assert_same_rows(job(spark, root), con, sql, ignore)
