@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickstream.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND
+from tickstream.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, floor_div
 
 ALERT_PREFIX = "\U0001F6A8 "  # the siren emoji that opens every notification
 
@@ -44,15 +44,15 @@ def python_utc_text(ts: Column | str) -> Column:
     the microseconds are non-zero.
     """
     us = F.unix_micros(_col(ts))
-    day = F.floor(us / MICROS_PER_DAY)
+    day = floor_div(us, MICROS_PER_DAY)
     tod = us - day * MICROS_PER_DAY
-    secs = F.floor(tod / MICROS_PER_SECOND)
+    secs = floor_div(tod, MICROS_PER_SECOND)
     frac = tod - secs * MICROS_PER_SECOND
 
     def two(n: Column) -> Column:
         return F.lpad(n.cast("string"), 2, "0")
 
-    clock = F.concat_ws(":", two(F.floor(secs / 3600)), two(F.floor(secs / 60) % 60), two(secs % 60))
+    clock = F.concat_ws(":", two(floor_div(secs, 3600)), two(floor_div(secs, 60) % 60), two(secs % 60))
     micros = F.when(frac != 0, F.concat(F.lit("."), F.lpad(frac.cast("string"), 6, "0"))).otherwise(F.lit(""))
     date = F.date_from_unix_date(day.cast("int")).cast("string")
     return F.when(us.isNotNull(), F.concat(date, F.lit(" "), clock, micros, F.lit("+00:00")))

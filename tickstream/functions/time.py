@@ -18,6 +18,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def floor_div(x: Column, n: int) -> Column:
+    """``floor(x / n)`` in exact integer arithmetic (no detour through a double)."""
+    return F.call_function("div", x - F.pmod(x, F.lit(n)), F.lit(n))
+
+
 def epoch_ms_to_time(ms: Column | str) -> Column:
     """Epoch milliseconds to a timestamp, exact to the millisecond; null stays null."""
     return F.timestamp_millis(_col(ms))
@@ -30,7 +35,7 @@ def epoch_s_to_time(seconds: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(_col(ts)), MICROS_PER_DAY).cast("int"))
 
 
 def utc_floor(ts: Column | str, seconds: int) -> Column:
@@ -52,7 +57,7 @@ def in_market_hours(ts: Column | str, opens: str = "13:30:00", closes: str = "20
     outside.  Holidays and daylight saving are not modelled.  Null in, null out.
     """
     us = F.unix_micros(_col(ts))
-    day = F.floor(us / MICROS_PER_DAY)
+    day = floor_div(us, MICROS_PER_DAY)
     # 1970-01-01 was a Thursday: (day + 3) mod 7 gives Monday = 0.
     weekday = F.pmod(day + 3, F.lit(7))
     tod = us - day * MICROS_PER_DAY

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tickstream.functions.time import MICROS_PER_SECOND, in_market_hours, utc_date, utc_floor
+from tickstream.functions.time import MICROS_PER_SECOND, floor_div, in_market_hours, utc_date, utc_floor
 
 CHUNK_SECONDS = 60
 
@@ -37,7 +37,7 @@ def prior_max(
     """
     first = order[0]
     step = chunk_seconds * MICROS_PER_SECOND
-    chunked = df.withColumn("_chunk", F.floor(F.unix_micros(F.col(first)) / step))
+    chunked = df.withColumn("_chunk", floor_div(F.unix_micros(F.col(first)), step))
     chunk_max = chunked.groupBy("_chunk").agg(F.max(value_col).alias("_chunk_max"))
     before = chunk_max.select(
         "_chunk",
@@ -66,7 +66,7 @@ def late_trade_audit(trades: DataFrame, delay_seconds: int = 120, width_seconds:
     ev = F.unix_micros("event_time")
     window_end = ev - F.pmod(ev, F.lit(width)) + width
     mark = F.unix_micros("_max_before") - delay_seconds * MICROS_PER_SECOND
-    lag_ms = F.when(window_end <= mark, F.floor((mark - window_end) / 1000))
+    lag_ms = F.when(window_end <= mark, floor_div(mark - window_end, 1000))
     return (
         watermarked.withColumn("_lag_ms", lag_ms)
         .groupBy("ticker")
