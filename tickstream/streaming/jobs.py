@@ -57,11 +57,13 @@ def start_bar_upsert(
     """Upsert every changed bar (update mode) into ``table``; ``after_upsert`` runs next."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if after_upsert is None:
+            table.upsert(batch, batch_id)
+            return
         batch = batch.persist()
         try:
             table.upsert(batch, batch_id)
-            if after_upsert is not None:
-                after_upsert(batch, batch_id)
+            after_upsert(batch, batch_id)
         finally:
             batch.unpersist()
 
