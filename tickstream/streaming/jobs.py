@@ -102,7 +102,15 @@ def start_append(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform is not None else batch
-        write_batch(out, path, batch_id, skip_empty=skip_empty)
+        if not skip_empty:
+            write_batch(out, path, batch_id)
+            return
+        # the emptiness check and the write share one evaluation of the batch
+        out = out.persist()
+        try:
+            write_batch(out, path, batch_id, skip_empty=True)
+        finally:
+            out.unpersist()
 
     return _writer(stream, checkpoint, trigger).foreachBatch(each_batch).start()
 
