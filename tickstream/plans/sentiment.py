@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.text import article_text
 from tickstream.functions.time import utc_date
-from tickstream.operators import dedup, sentiment
+from tickstream.operators import dedup, rules, sentiment
 from tickstream.plans.feeds import news
 from tickstream.sources.tables import read_lexicon
 
@@ -40,3 +40,11 @@ def ticker_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
             F.count(F.when(F.col("score") < 0, F.lit(1))).alias("negative"),
         )
     )
+
+
+def rule_sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every news record's rule-based score (negation, intensifiers, capitals, "but", "!")."""
+    score = rules.rule_scorer(read_lexicon(spark, root))
+    return news(spark, root).select(
+        "partition", "offset", "ticker", score(article_text("headline", "summary")).alias("score")
+    )

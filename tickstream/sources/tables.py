@@ -38,8 +38,12 @@ def spread(df: DataFrame, keys: tuple[str, ...] = RECORD_ID) -> DataFrame:
     the normal case for large feeds, are left alone: no shuffle is added
     where the scan is parallel.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the scan as it is
+        return df
+    if splits < cores:
         return df.repartition(cores, *keys)
     return df
 
