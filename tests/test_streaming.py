@@ -158,3 +158,33 @@ def test_streamed_bars_equal_batch_bars(spark, sf001):
     expected = kept.unionByName(fresh)
     assert upserted.exceptAll(expected).count() == 0 and expected.exceptAll(upserted).count() == 0
     assert upserted.where(F.col("ticker").isNull()).count() == 0
+
+
+def test_scheduled_check_alerts_each_bar_once(spark):
+    from tickstream.streaming.jobs import anomaly_tick
+
+    work = tempfile.mkdtemp(prefix="tick-")
+    start = dt.datetime(2026, 3, 2, 10, 0, tzinfo=UTC)
+    closes = [101, 99, 101, 99, 100, 103]
+    rows = [
+        ("A", start + dt.timedelta(minutes=i), start + dt.timedelta(minutes=i + 1), 100.0, 101.0, 99.0, float(c), 1, 1, start)
+        for i, c in enumerate(closes)
+    ]
+    bars_df = spark.createDataFrame(rows, schemas.BAR)
+    first = anomaly_tick(bars_df, "2026-03-02T10:06:00", f"{work}/alerts", 0).count()
+    second = anomaly_tick(bars_df, "2026-03-02T10:07:00", f"{work}/alerts", 1).count()
+    assert (first, second) == (1, 0)
+    assert spark.read.parquet(f"{work}/alerts").count() == 1
+
+
+def test_published_topic_round_trips(spark, sf001):
+    from tickstream.plans import vendor
+    from tickstream.sources.decode import decode_news_records
+
+    folder = tempfile.mkdtemp(prefix="topic-") + "/news"
+    articles = vendor.news_poll_ingest(spark, sf001, topic_path=folder)
+    back = decode_news_records(spark.read.parquet(folder), keep=("key",))
+    assert back.count() == articles.count()
+    assert back.where(F.col("key").cast("string") != F.col("ticker")).count() == 0
+    cols = ["ticker", "headline", "summary", "source", "url", "published_at", "received_at"]
+    assert back.select(cols).exceptAll(articles.select(cols)).count() == 0

@@ -50,13 +50,25 @@ def _time_of_day(text: str) -> int:
     return ((h * 60 + m) * 60 + s) * MICROS_PER_SECOND
 
 
-def in_market_hours(ts: Column | str, opens: str = "13:30:00", closes: str = "20:00:00") -> Column:
-    """True on Monday to Friday (UTC) between ``opens`` and ``closes``, both inclusive.
+def received_now() -> Column:
+    """Processing time in epoch milliseconds, as a producer stamps ``received_at``."""
+    return F.unix_millis(F.current_timestamp())
 
-    Fractions of a second count: with the default close, 20:00:00.001 is
-    outside.  Holidays and daylight saving are not modelled.  Null in, null out.
+
+def in_market_hours(
+    ts: Column | str, opens: str = "13:30:00", closes: str = "20:00:00", zone: str = "UTC"
+) -> Column:
+    """True on Monday to Friday between ``opens`` and ``closes`` (both inclusive) in ``zone``.
+
+    The defaults are the regular US session written in UTC.  Fractions of a
+    second count: with the default close, 20:00:00.001 is outside.  Holidays
+    are not modelled; with a zone such as ``America/New_York`` (and opens
+    09:30:00, closes 16:00:00) daylight saving is.  Null in, null out.
     """
-    us = F.unix_micros(_col(ts))
+    t = _col(ts)
+    if zone != "UTC":
+        t = F.from_utc_timestamp(t, zone)
+    us = F.unix_micros(t)
     day = floor_div(us, MICROS_PER_DAY)
     # 1970-01-01 was a Thursday: (day + 3) mod 7 gives Monday = 0.
     weekday = F.pmod(day + 3, F.lit(7))

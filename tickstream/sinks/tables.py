@@ -65,6 +65,16 @@ def read_table_rows(spark: SparkSession, path: str, schema: StructType) -> DataF
     return read_batches(spark, path, schema).drop(BATCH_COL)
 
 
+def staging_overwrite(batch: DataFrame, path: str) -> DataFrame:
+    """Replace the staging table at ``path`` with ``batch`` and return the staged rows.
+
+    Reading back the staged files gives later steps (a merge statement, a
+    second write) one fixed copy of the batch instead of re-running its plan.
+    """
+    batch.write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.schema(batch.schema).parquet(path)
+
+
 def stamp(df: DataFrame, column: str = "updated_at") -> DataFrame:
     """Set ``column`` to the write time of this batch (one value for every row)."""
     return df.withColumn(column, F.current_timestamp())

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators import bars as bar_ops
 from tickstream.operators import correlate
-from tickstream.sinks.tables import write_batch
+from tickstream.sinks.tables import batch_folder, write_batch
 from tickstream.sinks.upsert import UpsertTable
 from tickstream.sources.decode import decode_news_records, decode_trade_records
 
@@ -168,3 +168,62 @@ def start_alert_feed(
             rendered.unpersist()
 
     return _writer(alerts, checkpoint, trigger).foreachBatch(each_batch).start()
+
+
+def anomaly_tick(
+    bars: DataFrame, as_of, alerts_path: str, tick_id: int, lookback_minutes: int = 35
+) -> DataFrame:
+    """One run of the scheduled anomaly check: alert each (ticker, bar) at most once.
+
+    ``bars`` is the stored bar table; the check runs at ``as_of`` and its
+    alerts are kept only for bars not alerted by an earlier tick (an anti
+    join on (ticker, window_start) against the alert table).  The tick's
+    alerts are appended as batch ``tick_id``; a repeated tick is skipped.
+    Returns the alerts written.
+    """
+    from tickstream.operators.anomaly import anomaly_alerts, latest_bar_zscores
+    from tickstream.sinks.tables import path_exists
+
+    spark = bars.sparkSession
+    scored = latest_bar_zscores(bars, as_of, lookback_minutes).where("is_anomaly")
+    found = anomaly_alerts(bars, as_of, lookback_minutes).join(
+        scored.select("ticker", "window_start"), "ticker"
+    )
+    if path_exists(spark, alerts_path):
+        seen = spark.read.parquet(alerts_path).select("ticker", "window_start")
+        found = found.join(seen, ["ticker", "window_start"], "left_anti")
+    found = found.persist()
+    try:
+        written = write_batch(found, alerts_path, tick_id, skip_empty=True)
+    finally:
+        found.unpersist()
+    if not written:
+        return spark.createDataFrame([], found.schema)
+    return spark.read.schema(found.schema).parquet(batch_folder(alerts_path, tick_id))
+
+
+def start_periodic_anomaly_check(
+    spark,
+    read_bars: Callable[[], DataFrame],
+    alerts_path: str,
+    checkpoint: str,
+    every: str = "60 seconds",
+) -> StreamingQuery:
+    """Run ``anomaly_tick`` on a processing-time schedule.
+
+    A rate source is the clock: each trigger is one tick, evaluated at the
+    start of the current minute; the checkpoint numbers the ticks, so a
+    restarted checker neither repeats nor re-alerts.
+    """
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+    def tick(batch: DataFrame, batch_id: int) -> None:
+        now = batch.sparkSession.sql("SELECT date_trunc('minute', current_timestamp())").first()[0]
+        anomaly_tick(read_bars(), now, alerts_path, batch_id)
+
+    return (
+        clock.writeStream.option("checkpointLocation", checkpoint)
+        .trigger(processingTime=every)
+        .foreachBatch(tick)
+        .start()
+    )
