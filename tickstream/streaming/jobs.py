@@ -17,6 +17,7 @@ a stopped job resumes where it left off.
 
 from __future__ import annotations
 
+import contextlib
 import logging
 from collections.abc import Callable
 
@@ -36,11 +37,51 @@ TRADE_DELAY = "2 minutes"
 NEWS_DELAY = "20 minutes"
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None, output_mode: str = "append"):
     w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True}))
 
 
+@contextlib.contextmanager
+def _query_conf(spark, settings: dict[str, str]):
+    """Session settings in force while a query starts, restored afterwards.
+
+    A streaming query copies the session's settings when it starts and
+    records the state layout in its checkpoint, so these hold for its life.
+    """
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _start(stream: DataFrame, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer`` with its state spread over ``state_partitions`` partitions in RocksDB.
+
+    The default is one state partition per core of the cluster: each
+    micro-batch then updates every state partition in one wave of tasks.
+    """
+    spark = stream.sparkSession
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    with _query_conf(spark, settings):
+        return writer.start()
+
+
 def minute_bar_stream(trade_records: DataFrame, delay: str = TRADE_DELAY) -> DataFrame:
     """Trade records to one-minute bars, watermarked on event time."""
     trades = decode_trade_records(trade_records).withWatermark("event_time", delay)
@@ -53,6 +94,7 @@ def start_bar_upsert(
     checkpoint: str,
     trigger: dict | None = None,
     after_upsert: Callable[[DataFrame, int], None] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Upsert every changed bar (update mode) into ``table``; ``after_upsert`` runs next."""
 
@@ -67,7 +109,7 @@ def start_bar_upsert(
         finally:
             batch.unpersist()
 
-    return _writer(bars, checkpoint, trigger, "update").foreachBatch(each_batch).start()
+    return _start(bars, _writer(bars, checkpoint, trigger, "update").foreachBatch(each_batch), state_partitions)
 
 
 def news_alert_stream(
@@ -97,6 +139,7 @@ def start_append(
     trigger: dict | None = None,
     skip_empty: bool = False,
     transform: Callable[[DataFrame], DataFrame] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each micro-batch (after ``transform``) to the batch-keyed table at ``path``."""
 
@@ -112,7 +155,7 @@ def start_append(
         finally:
             out.unpersist()
 
-    return _writer(stream, checkpoint, trigger).foreachBatch(each_batch).start()
+    return _start(stream, _writer(stream, checkpoint, trigger).foreachBatch(each_batch), state_partitions)
 
 
 def url_dedup_stream(news_records: DataFrame, horizon: str | None = None, keys: tuple[str, ...] = ("url",)) -> DataFrame:
@@ -167,7 +210,7 @@ def start_alert_feed(
         finally:
             rendered.unpersist()
 
-    return _writer(alerts, checkpoint, trigger).foreachBatch(each_batch).start()
+    return _start(alerts, _writer(alerts, checkpoint, trigger).foreachBatch(each_batch), None)
 
 
 def anomaly_tick(
