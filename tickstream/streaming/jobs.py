@@ -261,8 +261,7 @@ def start_periodic_anomaly_check(
     clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
     def tick(batch: DataFrame, batch_id: int) -> None:
-        now = batch.sparkSession.sql("SELECT date_trunc('minute', current_timestamp())").first()[0]
-        anomaly_tick(read_bars(), now, alerts_path, batch_id)
+        anomaly_tick(read_bars(), F.date_trunc("minute", F.current_timestamp()), alerts_path, batch_id)
 
     return (
         clock.writeStream.option("checkpointLocation", checkpoint)
