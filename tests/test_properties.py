@@ -168,3 +168,52 @@ def test_rule_scores_match_plain_python(spark, sf0001):
     for r in feeds.news(spark, sf0001).collect():
         text = (r["headline"] or "") + ". " + (r["summary"] or "")
         assert got[(r["partition"], r["offset"])] == pytest.approx(rules.score_text(text, words), abs=1e-12)
+
+
+@SLOW
+@given(
+    trades=st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(min_value=-3000, max_value=3000)), max_size=12),
+    news=st.lists(st.tuples(st.sampled_from(["A", "B", None]), st.integers(min_value=-3000, max_value=3000)), max_size=12),
+    bucket=st.sampled_from([1, 60, 299, 300, 900, 7200]),
+)
+def test_pairs_equal_brute_force(spark, trades, news, bucket):
+    from tickstream.operators import correlate
+
+    base = 1_772_458_800
+    t = spark.createDataFrame(
+        [(i, k, dt.datetime.fromtimestamp(base + s, UTC)) for i, (k, s) in enumerate(trades)],
+        "tid INT, ticker STRING, event_time TIMESTAMP",
+    )
+    n = spark.createDataFrame(
+        [(j, k, dt.datetime.fromtimestamp(base + s, UTC)) for j, (k, s) in enumerate(news)],
+        "nid INT, ticker STRING, news_time TIMESTAMP",
+    )
+    got = sorted(
+        (r["tid"], r["n_nid"]) for r in correlate.trade_news_pairs(t, n, 900, bucket).collect()
+    )
+    want = sorted(
+        (i, j)
+        for i, (tk, ts_) in enumerate(trades)
+        for j, (nk, ns) in enumerate(news)
+        if nk == tk and ts_ - 900 <= ns <= ts_
+    )
+    assert got == want
+
+
+def test_compacted_table_reads_the_same(spark, tmp_path):
+    from tickstream import schemas
+    from tickstream.sinks.upsert import UpsertTable
+
+    t = dt.datetime(2026, 3, 2, 14, 0, tzinfo=UTC)
+
+    def bar(ticker, close):
+        return (ticker, t, t + dt.timedelta(minutes=1), 1.0, 1.0, 1.0, close, 1, 1, t)
+
+    base = spark.createDataFrame([bar("A", 1.0), bar("C", 9.0)], schemas.BAR)
+    table = UpsertTable(spark, str(tmp_path / "bars"), base, schemas.BAR_KEY)
+    table.upsert(spark.createDataFrame([bar("A", 2.0)], schemas.BAR), 0)
+    table.upsert(spark.createDataFrame([bar("A", 3.0), bar("B", 4.0)], schemas.BAR), 1)
+    merged = sorted(tuple(r) for r in table.current().collect())
+    compacted = table.compact(str(tmp_path / "base2"))
+    assert sorted(tuple(r) for r in compacted.collect()) == merged
+    assert sorted((r[0], r[6]) for r in merged) == [("A", 3.0), ("B", 4.0), ("C", 9.0)]

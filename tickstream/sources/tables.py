@@ -110,6 +110,30 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: StructType,
     return reader.parquet(stream_path(root, name))
 
 
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    column: str | None = None,
+    lower: int | None = None,
+    upper: int | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """A stored table read over JDBC, split into ``partitions`` ranges of ``column``.
+
+    Connection settings (user, password, driver) come from the caller.  With
+    a numeric or time column and its bounds, each task reads one range, so
+    the scan is parallel; filters on the result are pushed into the query.
+    Needs the database's JDBC driver on the classpath.
+    """
+    if column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(
+        url, table, column=column, lowerBound=lower, upperBound=upper, numPartitions=partitions, properties=properties
+    )
+
+
 def read_bars(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "minute_bars", schemas.BAR)
 
