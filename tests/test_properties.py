@@ -91,7 +91,7 @@ def test_url_dedup_is_first_arrival_and_idempotent(spark, rows):
 def test_prior_max_equals_brute_force(spark, values):
     data = [(T0 + dt.timedelta(seconds=7 * i), i % 3, i, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(data, "timestamp TIMESTAMP, partition INT, offset BIGINT, v BIGINT")
-    got = {r["offset"]: r["prior_max"] for r in audits.prior_max(df, "v", chunk_seconds=30).collect()}
+    got = {r["offset"]: r["prior_max"] for r in audits.prior_max(df, "v", chunk_seconds=30, chunks_per_block=3).collect()}
     running = None
     for _, _, off, v in sorted(data):
         assert got[off] == running

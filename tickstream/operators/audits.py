@@ -6,8 +6,8 @@ all earlier records minus the allowed delay: a prefix maximum over the whole
 feed.  It is computed in two levels so that no task sees the whole feed:
 arrival order is cut into chunks (one minute of broker time each), each
 chunk's maximum is found by a grouped aggregate, a running maximum over the
-small chunk table gives every chunk the maximum of all chunks before it, and
-a window inside each chunk finishes the prefix.
+chunk table, itself cut into day blocks, gives every chunk the maximum of
+all chunks before it, and a window inside each chunk finishes the prefix.
 """
 
 from __future__ import annotations
@@ -23,34 +23,50 @@ from tickstream.functions.time import MICROS_PER_SECOND, floor_div, in_market_ho
 CHUNK_SECONDS = 60
 
 
+def _prior_over(table: DataFrame, order_col: str, value_col: str, group_col: str | None, out_col: str) -> DataFrame:
+    """Add ``out_col``: the max of ``value_col`` over earlier rows (by ``order_col``) of the group."""
+    w = Window.orderBy(order_col) if group_col is None else Window.partitionBy(group_col).orderBy(order_col)
+    return table.withColumn(out_col, F.max(value_col).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+
+
 def prior_max(
     df: DataFrame,
     value_col: str,
     order: Sequence[str] = ("timestamp", "partition", "offset"),
     chunk_seconds: int = CHUNK_SECONDS,
+    chunks_per_block: int = 1440,
     out_col: str = "prior_max",
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over all rows strictly before each row.
 
     Rows are ordered by ``order``, whose first column is a timestamp used to
-    cut the order into chunks.  Null before the first row.
+    cut the order into chunks (``chunk_seconds`` each) and chunks into blocks
+    (``chunks_per_block`` chunks, a day by default).  Three levels, none
+    seeing more than its share: a window inside each chunk over its rows,
+    a window inside each block over its chunk maxima, and one small window
+    over the block maxima (one row per day of data).  Null before the first row.
     """
     first = order[0]
     step = chunk_seconds * MICROS_PER_SECOND
-    chunked = df.withColumn("_chunk", floor_div(F.unix_micros(F.col(first)), step))
-    chunk_max = chunked.groupBy("_chunk").agg(F.max(value_col).alias("_chunk_max"))
-    before = chunk_max.select(
-        "_chunk",
-        F.max("_chunk_max")
-        .over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_chunk"),
+    chunked = df.withColumn("_chunk", floor_div(F.unix_micros(F.col(first)), step)).withColumn(
+        "_block", floor_div(F.col("_chunk"), chunks_per_block)
+    )
+    chunk_max = chunked.groupBy("_block", "_chunk").agg(F.max(value_col).alias("_chunk_max"))
+    block_max = chunk_max.groupBy("_block").agg(F.max("_chunk_max").alias("_block_max"))
+    before_block = _prior_over(block_max, "_block", "_block_max", None, "_before_block").select(
+        "_block", "_before_block"
+    )
+    before_chunk = (
+        _prior_over(chunk_max, "_chunk", "_chunk_max", "_block", "_in_block")
+        .join(before_block, "_block", "left")
+        .select("_chunk", F.greatest("_in_block", "_before_block").alias("_before_chunk"))
     )
     inside = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         chunked.withColumn("_inside", F.max(value_col).over(inside))
-        .join(before, "_chunk", "left")
+        .join(before_chunk, "_chunk", "left")
         .withColumn(out_col, F.greatest("_inside", "_before_chunk"))
-        .drop("_chunk", "_inside", "_before_chunk")
+        .drop("_chunk", "_block", "_inside", "_before_chunk")
     )
 
 
