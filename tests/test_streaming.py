@@ -188,3 +188,32 @@ def test_published_topic_round_trips(spark, sf001):
     assert back.where(F.col("key").cast("string") != F.col("ticker")).count() == 0
     cols = ["ticker", "headline", "summary", "source", "url", "published_at", "received_at"]
     assert back.select(cols).exceptAll(articles.select(cols)).count() == 0
+
+
+def test_news_poll_stream_publishes_each_url_once(spark):
+    from tickstream.plans.vendor import news_poll_articles
+    from tickstream.sources.decode import decode_news_records
+    from tickstream.streaming.jobs import start_news_poll_ingest
+
+    work = tempfile.mkdtemp(prefix="polls-")
+    src = f"{work}/replies"
+    t0 = dt.datetime(2026, 3, 2, 14, 0, tzinfo=UTC)
+    day = int(t0.timestamp())
+
+    def reply(rid, ticker, minutes, urls):
+        body = json.dumps([{"url": u, "datetime": day, "headline": u.upper()} for u in urls])
+        return (rid, ticker, t0 + dt.timedelta(minutes=minutes), 200, body)
+
+    def run():
+        stream = spark.readStream.schema(schemas.NEWS_RESPONSE).parquet(src)
+        _run(start_news_poll_ingest(stream, f"{work}/seen", f"{work}/topic", f"{work}/ck", news_poll_articles))
+
+    first = [reply(1, "A", 0, ["u1", "u2"]), reply(2, "B", 1, ["u2", "u3"])]
+    spark.createDataFrame(first, schemas.NEWS_RESPONSE).coalesce(1).write.parquet(src)
+    run()
+    second = [reply(3, "A", 5, ["u1", "u4"]), (4, "A", t0, 502, "<html>")]
+    spark.createDataFrame(second, schemas.NEWS_RESPONSE).coalesce(1).write.mode("append").parquet(src)
+    run()
+    published = decode_news_records(spark.read.parquet(f"{work}/topic"), keep=("key",)).collect()
+    assert sorted((r["url"], r["ticker"]) for r in published) == [("u1", "A"), ("u2", "A"), ("u3", "B"), ("u4", "A")]
+    assert all(r["key"].decode() == r["ticker"] for r in published)

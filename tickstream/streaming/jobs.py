@@ -269,3 +269,40 @@ def start_periodic_anomaly_check(
         .foreachBatch(tick)
         .start()
     )
+
+
+def start_news_poll_ingest(
+    replies: DataFrame,
+    seen_path: str,
+    topic_path: str,
+    checkpoint: str,
+    first_new: Callable[[DataFrame], DataFrame],
+    fields: tuple[str, ...] = ("ticker", "headline", "summary", "source", "url", "published_at", "received_at"),
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish each new article of a stream of news replies once, remembering seen URLs.
+
+    ``first_new`` turns a batch of replies into fresh articles, one per URL
+    (the first poll of each URL within the batch).  URLs published by earlier
+    batches are removed with an anti join against the seen-URL table, so an
+    article is published once across batches and restarts.  The batch's
+    records are published before its URLs are recorded; a replay finds the
+    published folder committed and only completes the record of seen URLs.
+    """
+    from tickstream.sinks.tables import path_exists
+    from tickstream.sinks.topic import keyed_records
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = first_new(batch)
+        if path_exists(spark, seen_path):
+            seen = spark.read.parquet(seen_path).select("url")
+            fresh = fresh.join(seen, "url", "left_anti")
+        fresh = fresh.persist()
+        try:
+            write_batch(keyed_records(fresh, fields), topic_path, batch_id)
+            write_batch(fresh.select("url"), seen_path, batch_id)
+        finally:
+            fresh.unpersist()
+
+    return _start(replies, _writer(replies, checkpoint, trigger).foreachBatch(each_batch), None)
