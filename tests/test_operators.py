@@ -37,6 +37,7 @@ def feed(spark, values: list[str | None]):
 
 
 def test_decode_malformed_and_mistyped(spark):
+    # made-up records for the test, some deliberately broken (not JSON, an array, mistyped fields)
     values = [
         '{"ticker": "AAA", "price": 1.5, "volume": 10, "trade_timestamp": 1772458800000, "received_at": 1}',
         "not json at all",
@@ -56,6 +57,7 @@ def test_decode_malformed_and_mistyped(spark):
 
 
 def test_decode_news_unicode_escapes(spark):
+    # made-up headlines for the test, the same text escaped and raw
     values = ['{"headline": "caf\\u00e9 \\u2014 x", "published_at": 0}', '{"headline": "café — x"}']
     out = decode_news_records(feed(spark, values)).orderBy("offset").collect()
     assert out[0]["headline"] == out[1]["headline"] == "café — x"
@@ -103,6 +105,7 @@ def test_number_and_time_text(spark):
 
 
 def test_alert_message_and_headline(spark):
+    # a made-up alert for the test
     df = spark.createDataFrame(
         [("NVDA", 101.5, 'Chip "boom"', ts("2026-03-02T14:00:00"), -1.005, 2.675)],
         "ticker STRING, price DOUBLE, headline STRING, event_time TIMESTAMP, m DOUBLE, z DOUBLE",
@@ -135,6 +138,7 @@ def _news(spark, rows):
 
 
 def test_dedup_by_url_cases(spark):
+    # made-up URLs for the test
     one = _news(spark, [("https://e.com/1", "A", 1, 0, 0)])
     assert dedup.dedup_news_by_url(one).count() == 1
     twice = _news(spark, [("https://e.com/1", "A", 1, 0, 0), ("https://e.com/1", "A", 2, 0, 1)])
@@ -333,6 +337,7 @@ def test_lexicon_tokens_and_case(spark):
 
 
 def test_trade_frames(spark):
+    # made-up vendor frames for the test, some deliberately broken (truncated, data as an object)
     t0 = ts("2026-03-02T14:00:00.123456")
     frames = [
         (1, t0, '{"type":"ping"}'),
@@ -358,6 +363,7 @@ def test_trade_frames(spark):
 
 
 def test_news_replies(spark):
+    # made-up vendor replies for the test: failures, an error object, HTML, an empty list
     t0 = ts("2026-03-02T14:00:00")
     body = json.dumps([{"url": "u1", "datetime": 1, "headline": "h", "id": 7, "related": "A,B"}, {"headline": None}])
     replies = [

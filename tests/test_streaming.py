@@ -87,6 +87,7 @@ def test_upsert_replay_changes_nothing(spark):
 
 
 def test_url_dedup_survives_restart(spark):
+    # made-up articles and URLs for the test
     work = tempfile.mkdtemp(prefix="urls-")
     topic = f"{work}/topic"
 
@@ -117,6 +118,7 @@ def test_append_table_skips_committed_and_empty_batches(spark):
 
 
 def test_alert_feed_delivers_new_alerts_once(spark):
+    # made-up alerts for the test; the sender fails on purpose
     work = tempfile.mkdtemp(prefix="feed-")
     source = f"{work}/alerts"
     t = dt.datetime(2026, 3, 2, 14, 0, tzinfo=UTC)
@@ -191,6 +193,7 @@ def test_published_topic_round_trips(spark, sf001):
 
 
 def test_news_poll_stream_publishes_each_url_once(spark):
+    # made-up vendor replies and URLs for the test
     from tickstream.plans.vendor import news_poll_articles
     from tickstream.sources.decode import decode_news_records
     from tickstream.streaming.jobs import start_news_poll_ingest
