@@ -220,3 +220,18 @@ def test_news_poll_stream_publishes_each_url_once(spark):
     published = decode_news_records(spark.read.parquet(f"{work}/topic"), keep=("key",)).collect()
     assert sorted((r["url"], r["ticker"]) for r in published) == [("u1", "A"), ("u2", "A"), ("u3", "B"), ("u4", "A")]
     assert all(r["key"].decode() == r["ticker"] for r in published)
+
+
+def test_command_line_runs_a_job_once(spark, sf0001):
+    import os
+
+    from tickstream.cli import run
+
+    work = tempfile.mkdtemp(prefix="cli-")
+    topic = f"{work}/trades"
+    spark.read.parquet(os.path.join(sf0001, "trade_feed.parquet")).write.parquet(topic)
+    run(["bars", "--trades-folder", topic, "--bars", f"{work}/bars", "--checkpoint", f"{work}/ck", "--once"], spark)
+    rows = read_batches(spark, f"{work}/bars/log", schemas.BAR).count()
+    from tickstream.plans.bars import ohlcv_minute_bars
+
+    assert rows == ohlcv_minute_bars(spark, sf0001).count()
