@@ -217,3 +217,31 @@ def test_compacted_table_reads_the_same(spark, tmp_path):
     compacted = table.compact(str(tmp_path / "base2"))
     assert sorted(tuple(r) for r in compacted.collect()) == merged
     assert sorted((r[0], r[6]) for r in merged) == [("A", 3.0), ("B", 4.0), ("C", 9.0)]
+
+
+def test_backfill_blocks_do_not_change_scores(spark):
+    from tickstream.operators import anomaly
+
+    rng = random.Random(11)
+    start = dt.datetime(2026, 3, 1, 22, 0, tzinfo=UTC)
+    rows = []
+    for ticker in ("A", "B"):
+        for m in sorted(rng.sample(range(360), 150)):
+            ws = start + dt.timedelta(minutes=m)
+            rows.append((ticker, ws, ws + dt.timedelta(minutes=1), 100.0, 100.0 + rng.uniform(-2, 2)))
+    bars_df = spark.createDataFrame(rows, "ticker STRING, window_start TIMESTAMP, window_end TIMESTAMP, open DOUBLE, close DOUBLE")
+
+    def scored(block):
+        out = anomaly.anomaly_backfill(bars_df, block_minutes=block).collect()
+        return {(r["ticker"], r["window_start"]): (r["avg_move"], r["stddev_move"], r["is_anomaly"]) for r in out}
+
+    whole = scored(10**7)
+    assert len(whole) == len(rows)
+    for block in (60, 45, 1440):
+        part = scored(block)
+        assert part.keys() == whole.keys()
+        for k, (a, s, flag) in whole.items():
+            pa, ps, pflag = part[k]
+            assert (a is None) == (pa is None) and (a is None or a == pytest.approx(pa, rel=1e-12))
+            assert (s is None) == (ps is None) and (s is None or s == pytest.approx(ps, rel=1e-9))
+            assert flag == pflag
