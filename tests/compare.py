@@ -16,7 +16,8 @@ TABLES = (
 
 def duckdb_for(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # a zone other than UTC, so that the SQL must state its own UTC conversions
+    con.execute("SET TimeZone = 'America/New_York'")
     for name in TABLES:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -88,3 +88,24 @@ def tables(request):
 def test_job_matches_sql(spark, tables, job, sql, ignore):
     root, con = tables
     assert_same_rows(job(spark, root), con, sql, ignore)
+
+
+ZONE_SENSITIVE = [
+    (feeds.market_hours_summary, feed_sql.MARKET_HOURS_SUMMARY_SQL),
+    (feeds.news_per_ticker_hour, feed_sql.ARTICLES_PER_TICKER_HOUR_SQL),
+    (feeds.filter_news_lookback, feed_sql.NEWS_LOOKBACK_SQL),
+    (alerts.alert_counts_daily, alert_sql.ALERTS_PER_DAY_SQL),
+    (alerts.format_alert_messages, alert_sql.ALERT_MESSAGES_SQL),
+    (bars.ohlcv_five_minute_bars, bar_sql.FIVE_MINUTE_BARS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ZONE_SENSITIVE, ids=[c[0].__name__ for c in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_session_zone(spark, sf001, job, sql):
+    con = duckdb_for(sf001)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(job(spark, sf001), con, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -5,7 +5,7 @@ from tickstream.plans.feed_sql import NEWS_CTES, TRADE_CTES
 
 ALERT_CTES = """
 alerts AS (
-    SELECT alert_id, ticker, price, headline, CAST(event_time AS TIMESTAMP) AS event_time, alert_type
+    SELECT alert_id, ticker, price, headline, timezone('UTC', event_time) AS event_time, alert_type
     FROM market_alerts
 ),
 ordered AS (

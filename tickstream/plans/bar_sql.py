@@ -39,8 +39,8 @@ GROUP BY ALL
 # Stored bars with their percentage move; timestamps as UTC wall clock.
 BAR_CTES = """
 bars AS (
-    SELECT ticker, CAST(window_start AS TIMESTAMP) AS window_start, CAST(window_end AS TIMESTAMP) AS window_end,
-           open, high, low, close, total_volume, trade_count, CAST(updated_at AS TIMESTAMP) AS updated_at,
+    SELECT ticker, timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end,
+           open, high, low, close, total_volume, trade_count, timezone('UTC', updated_at) AS updated_at,
            CASE WHEN open <> 0 THEN (close - open) / open * 100 END AS pct_move
     FROM minute_bars
 )

@@ -15,7 +15,7 @@ trade_json AS (
     FROM trade_feed
 ),
 trades AS (
-    SELECT "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp", value, is_object,
+    SELECT "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value, is_object,
         CASE WHEN json_type(j, '$.ticker') = 'VARCHAR' THEN json_extract_string(j, '$.ticker') END AS ticker,
         CASE WHEN json_type(j, '$.price') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
              THEN CAST(json_extract(j, '$.price') AS DOUBLE) END AS price,
@@ -40,7 +40,7 @@ news_json AS (
     FROM news_feed
 ),
 news AS (
-    SELECT "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp",
+    SELECT "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
         CASE WHEN json_type(j, '$.ticker') = 'VARCHAR' THEN json_extract_string(j, '$.ticker') END AS ticker,
         CASE WHEN json_type(j, '$.headline') = 'VARCHAR' THEN json_extract_string(j, '$.headline') END AS headline,
         CASE WHEN json_type(j, '$.summary') = 'VARCHAR' THEN json_extract_string(j, '$.summary') END AS summary,

@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the vendor-payload jobs return, used to test them."""
 
 FRAME_TRADES_CTES = """
-frames AS (SELECT DISTINCT frame_id, CAST(received_at AS TIMESTAMP) AS received_at, payload FROM vendor_frames),
+frames AS (SELECT DISTINCT frame_id, timezone('UTC', received_at) AS received_at, payload FROM vendor_frames),
 envelopes AS (
     SELECT frame_id, received_at, payload FROM frames
     WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
@@ -45,7 +45,7 @@ FROM flat GROUP BY 1, 2
 
 REPLY_ARTICLES_CTES = """
 ok AS (
-    SELECT response_id, ticker, CAST(requested_at AS TIMESTAMP) AS requested_at, body FROM news_responses
+    SELECT response_id, ticker, timezone('UTC', requested_at) AS requested_at, body FROM news_responses
     WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
 ),
 elements AS (
@@ -90,7 +90,7 @@ FROM first_seen
 
 NEW_ARTICLES_PER_REPLY_SQL = f"""
 WITH {REPLY_ARTICLES_CTES}
-SELECT r.response_id, r.ticker, CAST(r.requested_at AS TIMESTAMP) AS requested_at,
+SELECT r.response_id, r.ticker, timezone('UTC', r.requested_at) AS requested_at,
        count(f.url) AS new_articles
 FROM news_responses r LEFT JOIN first_seen f USING (response_id)
 GROUP BY r.response_id, r.ticker, r.requested_at
