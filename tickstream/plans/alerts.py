@@ -106,16 +106,13 @@ def union_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_tagged_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Each trade-news pair with the article's lexicon sentiment score."""
-    decoded = news(spark, root)
-    scores = sentiment.lexicon_scores(
-        decoded,
+    scored_news = sentiment.lexicon_scores(
+        news(spark, root),
         read_lexicon(spark, root),
         article_text("headline", "summary"),
         ["partition", "offset"],
         "sentiment_score",
-    )
-    scored_news = decoded.select("partition", "offset", "ticker", "headline", "news_time").join(
-        scores, ["partition", "offset"]
+        carry=["ticker", "headline", "news_time"],
     )
     pairs = correlate.trade_news_pairs(_trade_side(trades(spark, root)), scored_news)
     return pairs.select(

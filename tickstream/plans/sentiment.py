@@ -14,11 +14,13 @@ from tickstream.sources.tables import read_lexicon
 
 def sentiment_lexicon_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every news record's lexicon score of its headline and summary."""
-    decoded = news(spark, root)
-    scores = sentiment.lexicon_scores(
-        decoded, read_lexicon(spark, root), article_text("headline", "summary"), ["partition", "offset"]
+    return sentiment.lexicon_scores(
+        news(spark, root),
+        read_lexicon(spark, root),
+        article_text("headline", "summary"),
+        ["partition", "offset"],
+        carry=["ticker"],
     )
-    return decoded.select("partition", "offset", "ticker").join(scores, ["partition", "offset"])
 
 
 def ticker_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -27,10 +29,9 @@ def ticker_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
     articles = dedup.dedup_news_by_url(
         decoded.select("url", "partition", "offset", "ticker", "headline", "summary", "published_at", "received_at", "news_time")
     ).where(F.col("published_at").isNotNull())
-    scores = sentiment.lexicon_scores(
-        articles, read_lexicon(spark, root), article_text("headline", "summary"), ["url"]
+    scored = sentiment.lexicon_scores(
+        articles, read_lexicon(spark, root), article_text("headline", "summary"), ["url"], carry=["ticker", "news_time"]
     )
-    scored = articles.select("url", "ticker", "news_time").join(scores, "url")
     return (
         scored.groupBy("ticker", utc_date("news_time").alias("day"))
         .agg(
