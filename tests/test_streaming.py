@@ -235,3 +235,26 @@ def test_command_line_runs_a_job_once(spark, sf0001):
     from tickstream.plans.bars import ohlcv_minute_bars
 
     assert rows == ohlcv_minute_bars(spark, sf0001).count()
+
+
+def test_quarantine_writes_clean_and_held_tables(spark, sf001):
+    from tickstream.plans import feeds
+
+    work = tempfile.mkdtemp(prefix="quarantine-")
+    judged = feeds.trade_record_quarantine(spark, sf001, f"{work}/clean", f"{work}/held")
+    valid = judged.where("valid").count()
+    clean = spark.read.parquet(f"{work}/clean")
+    held = spark.read.parquet(f"{work}/held")
+    assert clean.count() == valid and held.count() == judged.count() - valid
+    assert clean.where(F.col("ticker").isNull() | F.col("price").isNull()).count() == 0
+    raw = spark.read.parquet(f"{sf001}/trade_feed.parquet").select("partition", "offset", "value")
+    assert held.select("partition", "offset", "value").exceptAll(raw).count() == 0
+
+
+def test_anomaly_alerts_append_once_per_evaluation(spark, sf001):
+    from tickstream.plans import bars
+
+    path = tempfile.mkdtemp(prefix="alerts-") + "/alerts"
+    first = bars.anomaly_alerts_at(spark, sf001, alerts_path=path).count()
+    bars.anomaly_alerts_at(spark, sf001, alerts_path=path)
+    assert spark.read.parquet(path).count() == first

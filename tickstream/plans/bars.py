@@ -7,7 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream import schemas
 from tickstream.operators import anomaly, bars, filters
+from tickstream.session import new_work_dir
+from tickstream.sinks.tables import batch_folder, write_batch
 from tickstream.plans.feeds import trades
 from tickstream.sources.tables import read_bars, read_watchlist
 
@@ -87,9 +90,21 @@ def latest_bar_zscores(spark: SparkSession, root: str, as_of: dt.datetime | str
     return anomaly.latest_bar_zscores(read_bars(spark, root), as_of)
 
 
-def anomaly_alerts_at(spark: SparkSession, root: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    """Statistical alerts at ``as_of``, reading only the look-back of the bar table."""
-    return anomaly.anomaly_alerts(read_bars(spark, root), as_of)
+def anomaly_alerts_at(
+    spark: SparkSession, root: str, as_of: dt.datetime | str = DEFAULT_AS_OF, alerts_path: str | None = None
+) -> DataFrame:
+    """Statistical alerts at ``as_of``, appended to the alert table at ``alerts_path``.
+
+    Only the look-back of the bar table is read (the range reaches the
+    scan).  The append is keyed by the evaluation minute, so running the
+    check again for the same ``as_of`` adds nothing.  Returns the alerts of
+    this evaluation.
+    """
+    found = anomaly.anomaly_alerts(read_bars(spark, root), as_of)
+    path = alerts_path or f"{new_work_dir(spark, 'anomaly-alerts')}/alerts"
+    minute = spark.range(1).select(F.floor(F.unix_seconds(anomaly.as_timestamp(as_of)) / 60)).first()[0]
+    write_batch(found, path, int(minute))
+    return spark.read.schema(schemas.ALERT).parquet(batch_folder(path, int(minute)))
 
 
 def anomaly_backfill(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,8 @@ from tickstream.functions.text import article_text as article_text_col
 from tickstream.functions.time import epoch_ms_to_time
 from tickstream.operators import audits, dedup, filters
 from tickstream.sources.decode import TRADE_FIELDS, decode_news_records, decode_trade_records
+from tickstream.session import new_work_dir
+from tickstream.sinks.tables import staging_overwrite
 from tickstream.sources.tables import read_feed, read_watchlist
 
 TRADES = "trade_feed"
@@ -69,11 +71,27 @@ def encode_trade_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def trade_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every trade record, valid or with the first reason it cannot be used."""
-    decoded = decode_trade_records(read_feed(spark, root, TRADES), keep=("partition", "offset", "value"))
+def trade_record_quarantine(
+    spark: SparkSession, root: str, clean_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """Every trade record, valid or with the first reason it cannot be used.
+
+    Valid records are written decoded to the clean table and the others,
+    raw value kept, to the quarantine table; both writes come from one
+    staged copy of the judged records.  Returns (partition, offset, valid,
+    reason) for every record.
+    """
+    work = new_work_dir(spark, "trade-quarantine")
+    decoded = decode_trade_records(
+        read_feed(spark, root, TRADES), keep=("partition", "offset", "timestamp", "key", "value")
+    )
     reason = audits.quarantine_reason(F.col("value"), [F.col(c) for c in TRADE_FIELDS])
-    return decoded.select("partition", "offset", reason.isNull().alias("valid"), reason.alias("reason"))
+    judged = staging_overwrite(decoded.withColumn("reason", reason), f"{work}/judged")
+    clean = judged.where(F.col("reason").isNull()).drop("reason", "key", "value")
+    clean.write.mode("errorifexists").parquet(clean_path or f"{work}/clean")
+    held = judged.where(F.col("reason").isNotNull()).select("partition", "offset", "timestamp", "key", "value", "reason")
+    held.write.mode("errorifexists").parquet(quarantine_path or f"{work}/quarantine")
+    return judged.select("partition", "offset", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def trade_retry_audit(spark: SparkSession, root: str) -> DataFrame:
