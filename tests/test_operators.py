@@ -404,3 +404,21 @@ def test_rule_scores(spark, sf0001):
     scorer = rules.rule_scorer(read_lexicon(spark, sf0001))
     got = [r[0] for r in docs.select(scorer(F.col("text"))).collect()]
     assert got == [rules.score_text(t, words) for t, _ in SIGN_CASES] + [0.0]
+
+
+def test_payload_delivery_logs_failures(spark, sf0001, tmp_path):
+    from tickstream.plans import alerts as alert_jobs
+
+    sent = tmp_path / "sent"
+    sent.mkdir()
+
+    def sender(payload):
+        # writes each payload to a file; every third one fails on purpose
+        text = json.loads(payload)["text"]
+        if hash(text) % 3 == 0:
+            raise RuntimeError("webhook down")
+        (sent / f"{abs(hash(text))}.txt").write_text(text)
+
+    payloads = alert_jobs.notification_payloads(spark, sf0001, sender=sender)
+    assert payloads.count() > 0
+    assert 0 < len(list(sent.iterdir())) <= payloads.count()

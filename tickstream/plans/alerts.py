@@ -10,6 +10,7 @@ from tickstream.operators import alerts, correlate, dedup, sentiment
 from tickstream.plans.bars import DEFAULT_AS_OF
 from tickstream.plans.feeds import NEWS, TRADES, news, trades
 from tickstream.operators.anomaly import anomaly_alerts
+from tickstream.sinks.notify import deliver
 from tickstream.sources.decode import decode_news_records, decode_trade_records
 from tickstream.sources.tables import read_alerts, read_bars, read_feed, read_lexicon
 
@@ -27,9 +28,12 @@ def format_alert_messages(spark: SparkSession, root: str) -> DataFrame:
     return alerts.with_message(read_alerts(spark, root)).select("alert_id", "message")
 
 
-def notification_payloads(spark: SparkSession, root: str) -> DataFrame:
+def notification_payloads(spark: SparkSession, root: str, sender=None) -> DataFrame:
+    """The webhook payload of every stored alert, sent through ``sender`` when one is given."""
     rendered = alerts.with_message(read_alerts(spark, root))
-    return rendered.select("alert_id", alerts.notification_payload("message").alias("payload"))
+    payloads = rendered.select("alert_id", alerts.notification_payload("message").alias("payload"))
+    deliver(payloads, sender)
+    return payloads
 
 
 def recent_alert_digest(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,6 @@ a stopped job resumes where it left off.
 from __future__ import annotations
 
 import contextlib
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -27,12 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators import bars as bar_ops
 from tickstream.operators import correlate
+from tickstream.sinks.notify import deliver
 from tickstream.sinks.tables import batch_folder, write_batch
 from tickstream.sinks.upsert import UpsertTable
 from tickstream.sources.decode import decode_news_records, decode_trade_records
 
-log = logging.getLogger(__name__)
-
 TRADE_DELAY = "2 minutes"
 NEWS_DELAY = "20 minutes"
 
@@ -170,21 +168,6 @@ def url_dedup_stream(news_records: DataFrame, horizon: str | None = None, keys:
     return news.dropDuplicates(list(keys))
 
 
-def deliver(rows: DataFrame, sender: Callable[[str], None] | None) -> None:
-    """Send each row's ``payload`` through ``sender`` on the executors; failures are logged."""
-    if sender is None:
-        return
-
-    def send_partition(it) -> None:
-        for row in it:
-            try:
-                sender(row["payload"])
-            except Exception as exc:  # a failed post must not fail the batch
-                logging.getLogger(__name__).error("notification failed: %s", exc)
-
-    rows.select("payload").foreachPartition(send_partition)
-
-
 def start_alert_feed(
     alerts: DataFrame,
     path: str,
