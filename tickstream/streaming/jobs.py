@@ -43,6 +43,10 @@ def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None, output_mod
     return w.trigger(**(trigger or {"availableNow": True}))
 
 
+def _catching_up(trigger: dict | None) -> bool:
+    return trigger is None or bool(trigger.get("availableNow") or trigger.get("once"))
+
+
 @contextlib.contextmanager
 def _query_conf(spark, settings: dict[str, str]):
     """Session settings in force while a query starts, restored afterwards.
@@ -63,11 +67,15 @@ def _query_conf(spark, settings: dict[str, str]):
                 spark.conf.set(k, v)
 
 
-def _start(stream: DataFrame, writer, state_partitions: int | None) -> StreamingQuery:
+def _start(stream: DataFrame, writer, state_partitions: int | None, catch_up: bool = False) -> StreamingQuery:
     """Start ``writer`` with its state spread over ``state_partitions`` partitions in RocksDB.
 
     The default is one state partition per core of the cluster: each
     micro-batch then updates every state partition in one wave of tasks.
+    A catch-up run (process what is available, then stop) skips the extra
+    batch that only advances the watermark: it emits nothing in these jobs
+    (update mode, inner join, dedup), and the next run's first batch evicts
+    the expired state instead.
     """
     spark = stream.sparkSession
     parts = state_partitions or spark.sparkContext.defaultParallelism
@@ -76,6 +84,8 @@ def _start(stream: DataFrame, writer, state_partitions: int | None) -> Streaming
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
+    if catch_up:
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     with _query_conf(spark, settings):
         return writer.start()
 
@@ -107,7 +117,8 @@ def start_bar_upsert(
         finally:
             batch.unpersist()
 
-    return _start(bars, _writer(bars, checkpoint, trigger, "update").foreachBatch(each_batch), state_partitions)
+    writer = _writer(bars, checkpoint, trigger, "update").foreachBatch(each_batch)
+    return _start(bars, writer, state_partitions, _catching_up(trigger))
 
 
 def news_alert_stream(
@@ -153,7 +164,8 @@ def start_append(
         finally:
             out.unpersist()
 
-    return _start(stream, _writer(stream, checkpoint, trigger).foreachBatch(each_batch), state_partitions)
+    writer = _writer(stream, checkpoint, trigger).foreachBatch(each_batch)
+    return _start(stream, writer, state_partitions, _catching_up(trigger))
 
 
 def url_dedup_stream(news_records: DataFrame, horizon: str | None = None, keys: tuple[str, ...] = ("url",)) -> DataFrame:
