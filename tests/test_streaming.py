@@ -258,3 +258,31 @@ def test_anomaly_alerts_append_once_per_evaluation(spark, sf001):
     first = bars.anomaly_alerts_at(spark, sf001, alerts_path=path).count()
     bars.anomaly_alerts_at(spark, sf001, alerts_path=path)
     assert spark.read.parquet(path).count() == first
+
+
+def test_url_dedup_with_horizon_forgets_old_urls(spark):
+    # made-up articles and URLs for the test
+    work = tempfile.mkdtemp(prefix="horizon-")
+    topic = f"{work}/topic"
+    base = 1_772_458_800
+
+    def article(url, minutes):
+        return {"ticker": "A", "url": url, "published_at": base + 60 * minutes}
+
+    def run():
+        stream = jobs.url_dedup_stream(_stream(spark, topic), horizon="10 minutes").select("url", "offset")
+        _run(jobs.start_append(stream, f"{work}/out", f"{work}/ck"))
+
+    batches = [
+        [article("u1", 0), article("u1", 1), article("u2", 0)],
+        [article("u3", 300), article("u2", 300)],
+        [article("u4", 301)],
+        # hours later u1 and u2 have left the state (evicted once the watermark passed them)
+        [article("u1", 302), article("u2", 302), article("u3", 302)],
+    ]
+    for i, rows in enumerate(batches):
+        _records(spark, rows, 10 * i).coalesce(1).write.mode("append").parquet(topic)
+        run()
+    got = sorted(r["url"] for r in spark.read.parquet(f"{work}/out").collect())
+    # u2 inside the horizon of batch 0's copy is dropped in batch 1; u3 is still in state in batch 3
+    assert got == ["u1", "u1", "u2", "u2", "u3", "u4"]
