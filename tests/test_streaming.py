@@ -286,3 +286,24 @@ def test_url_dedup_with_horizon_forgets_old_urls(spark):
     got = sorted(r["url"] for r in spark.read.parquet(f"{work}/out").collect())
     # u2 inside the horizon of batch 0's copy is dropped in batch 1; u3 is still in state in batch 3
     assert got == ["u1", "u1", "u2", "u2", "u3", "u4"]
+
+
+def test_command_line_sentiment_with_either_scorer(spark, sf0001):
+    import os
+
+    from tickstream.cli import run
+
+    work = tempfile.mkdtemp(prefix="cli-sentiment-")
+    topic = f"{work}/news"
+    spark.read.parquet(os.path.join(sf0001, "news_feed.parquet")).write.parquet(topic)
+    lexicon = os.path.join(sf0001, "lexicon.parquet")
+    for scorer in ("rules", "lexicon"):
+        out = f"{work}/scored-{scorer}"
+        run(
+            ["sentiment", "--news-folder", topic, "--lexicon", lexicon, "--scorer", scorer,
+             "--scored", out, "--checkpoint", f"{work}/ck-{scorer}", "--once"],
+            spark,
+        )
+        scored = spark.read.parquet(out)
+        assert scored.count() == spark.read.parquet(topic).count()
+        assert scored.where("sentiment_score <= -1 OR sentiment_score >= 1").count() == 0

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstream import schemas
 from tickstream.functions.text import article_text
-from tickstream.operators import rules
+from tickstream.operators import rules, sentiment
 from tickstream.session import build_session
 from tickstream.sinks.upsert import UpsertTable
 from tickstream.sources.decode import decode_news_records
@@ -55,6 +55,7 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
     parser.add_argument("--alerts", help="alert table folder")
     parser.add_argument("--scored", help="scored-news table folder")
     parser.add_argument("--lexicon", help="word list table (word, valence)")
+    parser.add_argument("--scorer", choices=["rules", "lexicon"], default="rules", help="sentiment scorer")
     parser.add_argument("--urls", help="deduplicated news folder")
     parser.add_argument("--every", default="10 seconds")
     parser.add_argument("--once", action="store_true")
@@ -76,12 +77,22 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
         stream = jobs.news_alert_stream(_source(spark, args, "trades"), _source(spark, args, "news"))
         query = jobs.start_append(stream, args.alerts, args.checkpoint, trigger, skip_empty=True)
     elif args.command == "sentiment":
-        score = rules.rule_scorer(spark.read.schema(schemas.LEXICON).parquet(args.lexicon))
-
-        def scored(batch: DataFrame) -> DataFrame:
-            return batch.select(
-                "ticker", "headline", score(article_text("headline", "summary")).alias("sentiment_score"), "published_at"
-            )
+        words = spark.read.schema(schemas.LEXICON).parquet(args.lexicon)
+        text = article_text("headline", "summary")
+        if args.scorer == "rules":
+            score = rules.rule_scorer(words)
+
+            def scored(batch: DataFrame) -> DataFrame:
+                return batch.select("ticker", "headline", score(text).alias("sentiment_score"), "published_at")
+
+        else:
+
+            def scored(batch: DataFrame) -> DataFrame:
+                out = sentiment.lexicon_scores(
+                    batch, words, text, ["partition", "offset"], "sentiment_score",
+                    carry=["ticker", "headline", "published_at"],
+                )
+                return out.select("ticker", "headline", "sentiment_score", "published_at")
 
         stream = decode_news_records(_source(spark, args, "news"))
         query = jobs.start_append(stream, args.scored, args.checkpoint, trigger, transform=scored)
