@@ -245,3 +245,49 @@ def test_backfill_blocks_do_not_change_scores(spark):
             assert (a is None) == (pa is None) and (a is None or a == pytest.approx(pa, rel=1e-12))
             assert (s is None) == (ps is None) and (s is None or s == pytest.approx(ps, rel=1e-9))
             assert flag == pflag
+
+
+def test_hot_ticker_pairs_with_skew_splitting(spark):
+    """One ticker carries most trades; forcing a shuffle join with tiny skew thresholds
+    makes adaptive execution split its partitions, and the pairs stay exact."""
+    from tickstream.operators import correlate
+
+    rng = random.Random(5)
+    base = 1_772_458_800
+    trades = [("HOT" if i % 10 else f"T{i % 7}", base + rng.randint(0, 7200)) for i in range(3000)]
+    news = [("HOT" if j % 3 else f"T{j % 7}", base + rng.randint(-900, 7200)) for j in range(120)]
+    t = spark.createDataFrame(
+        [(i, k, dt.datetime.fromtimestamp(s, UTC)) for i, (k, s) in enumerate(trades)], "tid INT, ticker STRING, event_time TIMESTAMP"
+    )
+    n = spark.createDataFrame(
+        [(j, k, dt.datetime.fromtimestamp(s, UTC)) for j, (k, s) in enumerate(news)], "nid INT, ticker STRING, news_time TIMESTAMP"
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        pairs = correlate.trade_news_pairs(t, n, 900, 300)
+        got = sorted((r["tid"], r["n_nid"]) for r in pairs.collect())
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    want = sorted(
+        (i, j)
+        for i, (tk, ts_) in enumerate(trades)
+        for j, (nk, ns) in enumerate(news)
+        if nk == tk and ts_ - 900 <= ns <= ts_
+    )
+    assert got == want
+    assert "SortMergeJoin(skew=true)" in plan
