@@ -291,3 +291,84 @@ def test_hot_ticker_pairs_with_skew_splitting(spark):
     )
     assert got == want
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def _reference_trade(text):
+    """What a trade value decodes to, written out in plain Python for the comparison."""
+    import json as _json
+
+    names = ("ticker", "price", "volume", "trade_timestamp", "received_at")
+    try:
+        obj = _json.loads(text)
+    except ValueError:
+        return (None,) * 5
+    if not isinstance(obj, dict):
+        return (None,) * 5
+
+    def whole(v):
+        ok = isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63
+        return v if ok else None
+
+    def number(v):
+        return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+    def text_(v):
+        return v if isinstance(v, str) else None
+
+    kinds = (text_, number, whole, whole, whole)
+    return tuple(kind(obj.get(name)) for kind, name in zip(kinds, names))
+
+
+json_scalars = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(2**64), max_value=2**64),
+    st.floats(allow_nan=False, allow_infinity=False),
+    st.text(max_size=5),
+)
+
+
+@SLOW
+@given(
+    objects=st.lists(
+        st.one_of(
+            st.fixed_dictionaries(
+                {},
+                optional={
+                    "ticker": st.one_of(st.none(), st.text(max_size=6)),
+                    "price": json_scalars,
+                    "volume": json_scalars,
+                    "trade_timestamp": json_scalars,
+                    "received_at": json_scalars,
+                    "extra": json_scalars,
+                },
+            ),
+            st.lists(st.integers(), max_size=2),
+            st.text(max_size=8),
+        ),
+        min_size=1,
+        max_size=12,
+    ),
+    cut=st.integers(min_value=0, max_value=3),
+)
+def test_decode_matches_plain_python(spark, objects, cut):
+    import json as _json
+
+    from tickstream.sources.decode import decode_trade_records
+
+    texts = []
+    for i, o in enumerate(objects):
+        t = o if isinstance(o, str) else _json.dumps(o)
+        # made-up payloads for the test; every fourth one is truncated on purpose
+        texts.append(t[: max(1, len(t) - cut)] if i % 4 == 3 else t)
+    rows = [(t.encode("utf-8"), 0, i) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "value BINARY, partition INT, offset BIGINT")
+    fields = ("ticker", "price", "volume", "trade_timestamp", "received_at")
+    decoded = decode_trade_records(df).select("offset", *fields, F.unix_millis("event_time").alias("ms"))
+    got = {r["offset"]: r for r in decoded.collect()}
+    for i, t in enumerate(texts):
+        want = _reference_trade(t)
+        assert tuple(got[i][c] for c in fields) == want, t
+        ts_ms = want[3]
+        in_range = ts_ms is not None and -62135596800000 <= ts_ms <= 253402300799999
+        assert got[i]["ms"] == (ts_ms if in_range else None), t

@@ -23,14 +23,25 @@ def floor_div(x: Column, n: int) -> Column:
     return F.call_function("div", x - F.pmod(x, F.lit(n)), F.lit(n))
 
 
+# Epoch seconds of 0001-01-01T00:00:00 and 9999-12-31T23:59:59 (UTC): the range of a timestamp.
+FIRST_SECOND = -62135596800
+LAST_SECOND = 253402300799
+
+
 def epoch_ms_to_time(ms: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp, exact to the millisecond; null stays null."""
-    return F.timestamp_millis(_col(ms))
+    """Epoch milliseconds to a timestamp, exact to the millisecond.
+
+    Null stays null, and so does a value outside years 1-9999: one corrupt
+    record must not fail a job with an overflow.
+    """
+    c = _col(ms)
+    return F.when(c.between(FIRST_SECOND * 1000, LAST_SECOND * 1000 + 999), F.timestamp_millis(c))
 
 
 def epoch_s_to_time(seconds: Column | str) -> Column:
-    """Epoch seconds to a timestamp; null stays null and 0 is 1970-01-01."""
-    return F.timestamp_seconds(_col(seconds))
+    """Epoch seconds to a timestamp; null stays null, 0 is 1970-01-01, out of range is null."""
+    c = _col(seconds)
+    return F.when(c.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(c))
 
 
 def utc_date(ts: Column | str) -> Column:

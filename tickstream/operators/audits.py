@@ -114,7 +114,7 @@ def ingest_latency_quantiles(trades: DataFrame, accuracy: int = 10000) -> DataFr
     """
     kept = trades.where(
         F.col("ticker").isNotNull() & F.col("trade_timestamp").isNotNull() & F.col("received_at").isNotNull()
-    ).withColumn("_delay", F.col("received_at") - F.col("trade_timestamp"))
+    ).withColumn("_delay", F.try_subtract(F.col("received_at"), F.col("trade_timestamp")))
     q = F.percentile_approx("_delay", [0.5, 0.95, 0.99], accuracy)
     return (
         kept.groupBy("ticker")

@@ -28,7 +28,9 @@ trades AS (
     FROM trade_json
 ),
 decoded_trades AS (
-    SELECT *, epoch_ms(trade_timestamp) AS event_time FROM trades
+    SELECT *, CASE WHEN trade_timestamp BETWEEN -62135596800000 AND 253402300799999
+                   THEN epoch_ms(trade_timestamp) END AS event_time
+    FROM trades
 )
 """
 
@@ -53,7 +55,9 @@ news AS (
     FROM news_json
 ),
 decoded_news AS (
-    SELECT *, make_timestamp(published_at * 1000000) AS news_time FROM news
+    SELECT *, CASE WHEN published_at BETWEEN -62135596800 AND 253402300799
+                   THEN make_timestamp(published_at * 1000000) END AS news_time
+    FROM news
 ),
 first_news_per_url AS (
     SELECT * FROM (
