@@ -149,7 +149,7 @@ def market_hours_summary(trades: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("trades"),
             F.count(F.when(~inside, F.lit(1))).alias("outside_hours"),
-            F.sum(F.when(inside, F.col("volume"))).alias("volume"),
+            F.try_sum(F.when(inside, F.col("volume"))).alias("volume"),
         )
     )
 

@@ -67,7 +67,8 @@ def ohlcv_bars(
 
     ``trades`` needs ticker, price, volume, ``time_col``, partition and offset.
     Trades with a null ticker or time are left out.  ``high``/``low`` ignore
-    null prices, ``total_volume`` sums non-null volumes (null if none), and
+    null prices, ``total_volume`` sums non-null volumes (null if none, and
+    null rather than a failed job if corrupt volumes overflow 64 bits), and
     ``trade_count`` counts every trade, null price or volume included.
     """
     rank = arrival_rank(time_col, width_seconds)
@@ -80,7 +81,7 @@ def ohlcv_bars(
             F.max("price").alias("high"),
             F.min("price").alias("low"),
             F.max_by("price", "_rank").alias("close"),
-            F.sum("volume").alias("total_volume"),
+            F.try_sum("volume").alias("total_volume"),
             F.count(F.lit(1)).alias("trade_count"),
         )
         .select(
