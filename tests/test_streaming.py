@@ -307,3 +307,26 @@ def test_command_line_sentiment_with_either_scorer(spark, sf0001):
         scored = spark.read.parquet(out)
         assert scored.count() == spark.read.parquet(topic).count()
         assert scored.where("sentiment_score <= -1 OR sentiment_score >= 1").count() == 0
+
+
+def test_frame_stream_publishes_watchlist_trades_once(spark, sf0001):
+    import os
+
+    from tickstream.plans.vendor import trade_frame_records
+    from tickstream.sources.decode import decode_trade_records
+    from tickstream.sources.tables import read_vendor_frames, read_watchlist
+    from tickstream.streaming.jobs import start_trade_frame_ingest
+
+    work = tempfile.mkdtemp(prefix="frames-")
+    src = f"{work}/frames"
+    read_vendor_frames(spark, sf0001).write.parquet(src)
+    basket = read_watchlist(spark, sf0001)
+    stream = spark.readStream.schema(schemas.CAPTURED_FRAME).parquet(src)
+    _run(start_trade_frame_ingest(stream, basket, f"{work}/topic", f"{work}/ck"))
+    published = decode_trade_records(spark.read.parquet(f"{work}/topic"), keep=("key",))
+    expected = trade_frame_records(read_vendor_frames(spark, sf0001), basket)
+    cols = ["ticker", "price", "volume", "trade_timestamp", "received_at"]
+    assert published.count() == expected.count()
+    assert published.select(cols).exceptAll(expected.select(cols)).count() == 0
+    assert published.where(F.col("key").cast("string") != F.col("ticker")).count() == 0
+    assert os.path.isdir(f"{work}/topic")

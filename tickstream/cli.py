@@ -4,6 +4,8 @@
         --bars /data/bars --base /data/minute_bars.parquet --checkpoint /chk/bars
     python -m tickstream.cli correlate --trades-folder /feeds/trades --news-folder /feeds/news \
         --alerts /data/alerts --checkpoint /chk/alerts --once
+    python -m tickstream.cli frames --frames-folder /captures --watchlist /data/watchlist.parquet \
+        --publish /feeds/trades --checkpoint /chk/frames
 
 Each command starts one streaming job with a processing-time trigger (or,
 with ``--once``, processes what is available and stops).  Sources are Kafka
@@ -42,7 +44,7 @@ def _trigger(args) -> dict:
 
 def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
     parser = argparse.ArgumentParser(prog="tickstream")
-    parser.add_argument("command", choices=["bars", "sentiment", "correlate", "dedup-urls"])
+    parser.add_argument("command", choices=["bars", "sentiment", "correlate", "dedup-urls", "frames"])
     parser.add_argument("--servers")
     parser.add_argument("--trades-topic", default="stock-trades")
     parser.add_argument("--news-topic", default="market-news")
@@ -57,6 +59,9 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
     parser.add_argument("--lexicon", help="word list table (word, valence)")
     parser.add_argument("--scorer", choices=["rules", "lexicon"], default="rules", help="sentiment scorer")
     parser.add_argument("--urls", help="deduplicated news folder")
+    parser.add_argument("--frames-folder", help="folder of captured vendor frames (frame_id, received_at, payload)")
+    parser.add_argument("--watchlist", help="watchlist table (ticker, slot, company)")
+    parser.add_argument("--publish", help="topic folder receiving keyed trade records")
     parser.add_argument("--every", default="10 seconds")
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
@@ -96,6 +101,10 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
 
         stream = decode_news_records(_source(spark, args, "news"))
         query = jobs.start_append(stream, args.scored, args.checkpoint, trigger, transform=scored)
+    elif args.command == "frames":
+        frames = spark.readStream.schema(schemas.CAPTURED_FRAME).parquet(args.frames_folder)
+        basket = spark.read.schema(schemas.WATCHLIST).parquet(args.watchlist)
+        query = jobs.start_trade_frame_ingest(frames, basket, args.publish, args.checkpoint, trigger=trigger)
     else:
         stream = jobs.url_dedup_stream(_source(spark, args, "news")).select("url", "partition", "offset", "ticker")
         query = jobs.start_append(stream, args.urls, args.checkpoint, trigger)

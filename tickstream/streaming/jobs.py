@@ -301,3 +301,37 @@ def start_news_poll_ingest(
             fresh.unpersist()
 
     return _start(replies, _writer(replies, checkpoint, trigger).foreachBatch(each_batch), None)
+
+
+def start_trade_frame_ingest(
+    frames: DataFrame,
+    basket: DataFrame,
+    topic_path: str,
+    checkpoint: str,
+    horizon: str = "10 minutes",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish the watchlist trades of a stream of captured frames, keyed by ticker.
+
+    A frame captured twice is dropped by ``frame_id`` while its copy is
+    within ``horizon`` of capture time (state is evicted behind the
+    watermark).  Trades are kept when their symbol equals a basket ticker
+    exactly (a stream-static semi join) and written to the topic folder as
+    key and JSON value, null fields kept; the checkpoint makes the folder
+    sink exactly-once.
+    """
+    from tickstream.sinks.topic import keyed_records
+    from tickstream.sources.vendor import normalize_trade_frames
+
+    unique = frames.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["frame_id"])
+    flat = normalize_trade_frames(unique, dedup=False).withColumn("received_at", F.unix_millis("received_at"))
+    keys = basket.select(F.col("ticker").alias("_basket")).where(F.col("_basket").isNotNull())
+    kept = flat.join(keys, flat["ticker"] == keys["_basket"], "left_semi")
+    records = keyed_records(kept, ("ticker", "price", "volume", "trade_timestamp", "received_at"))
+    writer = (
+        records.writeStream.format("parquet")
+        .option("path", topic_path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+    )
+    return _start(records, writer, None, _catching_up(trigger))
