@@ -422,3 +422,10 @@ def test_payload_delivery_logs_failures(spark, sf0001, tmp_path):
     payloads = alert_jobs.notification_payloads(spark, sf0001, sender=sender)
     assert payloads.count() > 0
     assert 0 < len(list(sent.iterdir())) <= payloads.count()
+
+
+def test_market_hours_in_exchange_zone_follows_daylight_saving(spark):
+    # 14:00 UTC is 09:00 in New York in winter (closed) and 10:00 in summer (open)
+    df = spark.createDataFrame([(ts("2026-01-06T14:00:00"),), (ts("2026-07-07T14:00:00"),)], "t TIMESTAMP")
+    got = [r[0] for r in df.select(in_market_hours("t", "09:30:00", "16:00:00", zone="America/New_York")).collect()]
+    assert got == [False, True]
