@@ -56,6 +56,8 @@ CASES = [
     (alerts.newest_alert, alert_sql.NEWEST_ALERT_SQL, ()),
     (alerts.recent_alerts, alert_sql.RECENT_ALERTS_SQL, ()),
     (alerts.format_alert_messages, alert_sql.ALERT_MESSAGES_SQL, ()),
+    (alerts.notification_payloads, alert_sql.ALERT_PAYLOADS_SQL, ()),
+    (streams.alert_notifications, alert_sql.NOTIFICATIONS_SQL, ()),
     (alerts.recent_alert_digest, alert_sql.ALERT_DIGEST_SQL, ()),
     (alerts.alert_replay_dedup, alert_sql.ALERTS_WITHOUT_REPLAYS_SQL, ()),
     (alerts.alert_counts_daily, alert_sql.ALERTS_PER_DAY_SQL, ()),
@@ -65,7 +67,7 @@ CASES = [
     (alerts.sentiment_tagged_alerts, sentiment_sql.TAGGED_PAIRS_SQL, ()),
     (vendor.normalize_trade_frames, vendor_sql.FRAME_TRADES_SQL, ()),
     (vendor.normalize_news_responses, vendor_sql.REPLY_ARTICLES_SQL, ()),
-    (vendor.trade_frame_ingest, vendor_sql.FRAME_RECORDS_SQL, ("value",)),
+    (vendor.trade_frame_ingest, vendor_sql.FRAME_RECORDS_SQL, ()),
     (vendor.news_poll_ingest, vendor_sql.NEW_POLL_ARTICLES_SQL, ()),
     (vendor.news_poll_counts, vendor_sql.NEW_ARTICLES_PER_REPLY_SQL, ()),
     (vendor.frame_ingest_counts, vendor_sql.TRADES_PER_CAPTURE_WINDOW_SQL, ()),

@@ -40,6 +40,13 @@ FROM ordered WHERE rk <= 20
 
 ALERT_MESSAGES_SQL = f"WITH {ALERT_CTES} SELECT alert_id, message FROM rendered"
 
+ALERT_PAYLOADS_SQL = f"WITH {ALERT_CTES} SELECT alert_id, json_object('text', message) AS payload FROM rendered"
+
+NOTIFICATIONS_SQL = f"""
+WITH {ALERT_CTES}
+SELECT alert_id, message, json_object('text', message) AS payload FROM rendered WHERE alert_id > 0
+"""
+
 ALERT_DIGEST_SQL = f"""
 WITH {ALERT_CTES}
 SELECT CAST((SELECT least(count(*), 20) FROM alerts) - rk + 1 AS INTEGER) AS position,
