@@ -27,6 +27,7 @@ CASES = [
     (feeds.filter_valid_url, feed_sql.VALID_URL_NEWS_SQL, ()),
     (feeds.filter_news_lookback, feed_sql.NEWS_LOOKBACK_SQL, ()),
     (feeds.market_hours_flag, feed_sql.MARKET_HOURS_FLAG_SQL, ()),
+    (feeds.encode_trade_records, feed_sql.ENCODED_TRADES_SQL, ()),
     (feeds.trade_record_quarantine, feed_sql.QUARANTINE_SQL, ()),
     (feeds.trade_retry_audit, feed_sql.RETRIED_TRADES_SQL, ()),
     (feeds.dedup_trade_records, feed_sql.FIRST_TRADE_PER_VALUE_SQL, ()),

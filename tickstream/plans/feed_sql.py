@@ -108,6 +108,14 @@ SELECT "partition", "offset", event_time,
 FROM decoded_trades
 """
 
+ENCODED_TRADES_SQL = f"""
+WITH {TRADE_CTES}
+SELECT "partition", "offset", ticker AS key,
+       CAST(json_object('ticker', ticker, 'price', price, 'volume', volume,
+                        'trade_timestamp', trade_timestamp, 'received_at', received_at) AS VARCHAR) AS value
+FROM decoded_trades
+"""
+
 QUARANTINE_SQL = f"""
 WITH {TRADE_CTES}
 SELECT "partition", "offset", reason IS NULL AS valid, reason FROM (
