@@ -330,3 +330,23 @@ def test_frame_stream_publishes_watchlist_trades_once(spark, sf0001):
     assert published.select(cols).exceptAll(expected.select(cols)).count() == 0
     assert published.where(F.col("key").cast("string") != F.col("ticker")).count() == 0
     assert os.path.isdir(f"{work}/topic")
+
+
+def test_scheduled_check_ticks_and_stops(spark, sf0001):
+    import time
+
+    from tickstream.sources.tables import read_bars
+    from tickstream.streaming.jobs import start_periodic_anomaly_check
+
+    work = tempfile.mkdtemp(prefix="ticks-")
+    query = start_periodic_anomaly_check(
+        spark, lambda: read_bars(spark, sf0001), f"{work}/alerts", f"{work}/ck", every="1 second"
+    )
+    try:
+        deadline = time.time() + 60
+        while len(query.recentProgress) < 2 and time.time() < deadline:
+            time.sleep(0.5)
+        assert query.exception() is None
+        assert len(query.recentProgress) >= 2
+    finally:
+        query.stop()
