@@ -16,15 +16,18 @@ from tickstream.sources.tables import read_alerts, read_bars, read_feed, read_le
 
 
 def newest_alert(spark: SparkSession, root: str) -> DataFrame:
+    """The single newest stored alert (ties broken by ticker, type, headline, price, id): where the watcher starts."""
     return alerts.newest_alert(read_alerts(spark, root))
 
 
 def recent_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 newest stored alerts, numbered from 1 for the oldest of them."""
     cols = ["alert_id", "ticker", "price", "headline", "event_time", "alert_type", "position"]
     return alerts.recent_alerts(read_alerts(spark, root)).select(*cols)
 
 
 def format_alert_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored alert rendered as its notification text."""
     return alerts.with_message(read_alerts(spark, root)).select("alert_id", "message")
 
 
@@ -44,10 +47,12 @@ def recent_alert_digest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_replay_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The alert table without rows a replayed batch wrote twice (least alert_id of each copy group)."""
     return alerts.alert_replay_dedup(read_alerts(spark, root))
 
 
 def alert_counts_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts per ticker, UTC day and alert type, with the distinct event times among them."""
     return alerts.alert_counts_daily(read_alerts(spark, root))
 
 

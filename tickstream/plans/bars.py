@@ -25,6 +25,7 @@ def ohlcv_minute_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ohlcv_five_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute OHLCV bars per ticker over the whole trade feed."""
     return bars.ohlcv_bars(trades(spark, root), "5 minutes", 300)
 
 
@@ -40,14 +41,17 @@ def watchlist_minute_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Sample standard deviation of trade prices within each ticker's one-minute bar."""
     return bars.bar_volatility(trades(spark, root))
 
 
 def bar_pct_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored bar's move from open to close, in percent of the open."""
     return anomaly.bar_pct_moves(read_bars(spark, root))
 
 
 def latest_bar_per_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's most recent stored bar with its close and move."""
     return anomaly.latest_bar_per_ticker(read_bars(spark, root))
 
 
@@ -83,10 +87,12 @@ def five_minute_price_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 def move_baseline(spark: SparkSession, root: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Per ticker, count, mean and sample deviation of the trailing moves at ``as_of``."""
     return anomaly.move_baseline(read_bars(spark, root), as_of)
 
 
 def latest_bar_zscores(spark: SparkSession, root: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Every ticker's latest bar scored against its trailing baseline at ``as_of``, anomalous or not."""
     return anomaly.latest_bar_zscores(read_bars(spark, root), as_of)
 
 
@@ -108,6 +114,7 @@ def anomaly_alerts_at(
 
 
 def anomaly_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored bar scored against the 34 minutes of bars before it."""
     return anomaly.anomaly_backfill(read_bars(spark, root)).select(
         "ticker", "window_start", "close", "pct_move", "avg_move", "stddev_move", "z_score", "is_anomaly"
     )

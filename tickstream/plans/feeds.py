@@ -36,10 +36,12 @@ def news(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_trade_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every trade record decoded into typed fields and an event time."""
     return trades(spark, root)
 
 
 def decode_news_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every news record decoded into typed fields and a publication time."""
     return news(spark, root)
 
 
@@ -50,6 +52,7 @@ def filter_basket(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_valid_url(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded news with a URL that is neither null nor empty."""
     return filters.filter_valid_url(news(spark, root)).select("partition", "offset", "ticker", "url", "published_at")
 
 
@@ -60,6 +63,7 @@ def filter_news_lookback(spark: SparkSession, root: str, as_of: dt.date | str =
 
 
 def market_hours_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Each decoded trade flagged inside or outside regular US market hours (fixed in UTC)."""
     flagged = filters.flag_market_hours(trades(spark, root))
     return flagged.select("partition", "offset", "event_time", "in_market_hours")
 
@@ -106,16 +110,19 @@ def dedup_trade_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_news_by_url(spark: SparkSession, root: str) -> DataFrame:
+    """One news record per exact URL across all tickers, the first to arrive."""
     cols = ["url", "partition", "offset", "ticker", "published_at", "received_at"]
     return dedup.dedup_news_by_url(news(spark, root).select(*cols))
 
 
 def dedup_news_by_ticker_url(spark: SparkSession, root: str) -> DataFrame:
+    """One news record per ticker and exact URL, the first to arrive."""
     cols = ["ticker", "url", "partition", "offset", "published_at", "received_at"]
     return dedup.dedup_news_by_ticker_url(news(spark, root).select(*cols))
 
 
 def article_text(spark: SparkSession, root: str) -> DataFrame:
+    """The text that sentiment scoring reads: headline, a full stop and space, then summary."""
     return news(spark, root).select("partition", "offset", article_text_col("headline", "summary").alias("text"))
 
 
@@ -126,28 +133,34 @@ def trade_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_hours_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and UTC day: trades, those outside market hours, volume inside hours."""
     return audits.market_hours_summary(trades(spark, root))
 
 
 def news_per_ticker_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct articles (first arrival per URL) per ticker and UTC publication hour."""
     cols = ["url", "partition", "offset", "ticker", "published_at", "received_at", "news_time"]
     articles = dedup.dedup_news_by_url(news(spark, root).select(*cols))
     return audits.news_per_ticker_hour(articles)
 
 
 def approx_distinct_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Records and estimated distinct URLs per source and UTC publication day."""
     return audits.approx_distinct_urls(news(spark, root))
 
 
 def ingest_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: trades and approximate 50th/95th/99th percentile receipt delay."""
     return audits.ingest_latency_quantiles(trades(spark, root))
 
 
 def late_trade_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: trades, those a 2-minute watermark would drop, and the worst lag."""
     decoded = decode_trade_records(read_feed(spark, root, TRADES), keep=("timestamp", "partition", "offset"))
     return audits.late_trade_audit(decoded)
 
 
 def late_news_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per source: records, and those a 20-minute watermark on publication time would treat as late."""
     decoded = decode_news_records(read_feed(spark, root, NEWS), keep=("timestamp", "partition", "offset"))
     return audits.late_news_audit(decoded)
