@@ -63,6 +63,8 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
     parser.add_argument("--watchlist", help="watchlist table (ticker, slot, company)")
     parser.add_argument("--publish", help="topic folder receiving keyed trade records")
     parser.add_argument("--every", default="10 seconds")
+    parser.add_argument("--state-partitions", type=int, help="state partitions of a new checkpoint (default: cores)")
+    parser.add_argument("--horizon", help="dedup-urls: forget URLs older than this behind the watermark")
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
     spark = spark or build_session(app_name=f"tickstream-{args.command}")
@@ -76,11 +78,17 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
         )
         table = UpsertTable(spark, args.bars, base, schemas.BAR_KEY)
         query = jobs.start_bar_upsert(
-            jobs.minute_bar_stream(_source(spark, args, "trades")), table, args.checkpoint, trigger
+            jobs.minute_bar_stream(_source(spark, args, "trades")),
+            table,
+            args.checkpoint,
+            trigger,
+            state_partitions=args.state_partitions,
         )
     elif args.command == "correlate":
         stream = jobs.news_alert_stream(_source(spark, args, "trades"), _source(spark, args, "news"))
-        query = jobs.start_append(stream, args.alerts, args.checkpoint, trigger, skip_empty=True)
+        query = jobs.start_append(
+            stream, args.alerts, args.checkpoint, trigger, skip_empty=True, state_partitions=args.state_partitions
+        )
     elif args.command == "sentiment":
         words = spark.read.schema(schemas.LEXICON).parquet(args.lexicon)
         text = article_text("headline", "summary")
@@ -106,8 +114,9 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
         basket = spark.read.schema(schemas.WATCHLIST).parquet(args.watchlist)
         query = jobs.start_trade_frame_ingest(frames, basket, args.publish, args.checkpoint, trigger=trigger)
     else:
-        stream = jobs.url_dedup_stream(_source(spark, args, "news")).select("url", "partition", "offset", "ticker")
-        query = jobs.start_append(stream, args.urls, args.checkpoint, trigger)
+        stream = jobs.url_dedup_stream(_source(spark, args, "news"), horizon=args.horizon)
+        stream = stream.select("url", "partition", "offset", "ticker")
+        query = jobs.start_append(stream, args.urls, args.checkpoint, trigger, state_partitions=args.state_partitions)
     query.awaitTermination()
     return query
 
