@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_for
@@ -82,6 +84,8 @@ CASES = [
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request):
     root = tables_dir(request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {request.param} tables")
     c = duckdb_for(root)
     yield root, c
     c.close()
