@@ -350,3 +350,17 @@ def test_scheduled_check_ticks_and_stops(spark, sf0001):
         assert len(query.recentProgress) >= 2
     finally:
         query.stop()
+
+
+def test_command_line_alert_feed(spark, sf0001):
+    import os
+
+    from tickstream.cli import run
+
+    work = tempfile.mkdtemp(prefix="cli-alerts-")
+    table = f"{work}/alerts"
+    spark.read.parquet(os.path.join(sf0001, "market_alerts.parquet")).write.parquet(table)
+    run(["alerts", "--alert-table", table, "--delivered", f"{work}/sent", "--start-after", "5",
+         "--checkpoint", f"{work}/ck", "--once"], spark)
+    sent = spark.read.parquet(f"{work}/sent")
+    assert sent.count() == spark.read.parquet(table).where("alert_id > 5").count()

@@ -6,6 +6,8 @@
         --alerts /data/alerts --checkpoint /chk/alerts --once
     python -m tickstream.cli frames --frames-folder /captures --watchlist /data/watchlist.parquet \
         --publish /feeds/trades --checkpoint /chk/frames
+    python -m tickstream.cli alerts --alert-table /data/alerts --delivered /data/delivered \
+        --start-after 1200 --every "30 seconds" --checkpoint /chk/feed
 
 Each command starts one streaming job with a processing-time trigger (or,
 with ``--once``, processes what is available and stops).  Sources are Kafka
@@ -21,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstream import schemas
 from tickstream.functions.text import article_text
+from tickstream.operators import alerts as alert_ops
 from tickstream.operators import rules, sentiment
 from tickstream.session import build_session
+from tickstream.sinks.notify import webhook_sender
 from tickstream.sinks.upsert import UpsertTable
 from tickstream.sources.decode import decode_news_records
 from tickstream.sources.tables import spread_stream, stream_feed
@@ -38,13 +42,18 @@ def _source(spark: SparkSession, args, kind: str) -> DataFrame:
     return spread_stream(spark.readStream.schema(schemas.FEED_RECORD).parquet(folder))
 
 
+def _notifications(batch: DataFrame) -> DataFrame:
+    rendered = alert_ops.with_message(batch)
+    return rendered.select("alert_id", "message", alert_ops.notification_payload("message").alias("payload"))
+
+
 def _trigger(args) -> dict:
     return {"availableNow": True} if args.once else {"processingTime": args.every}
 
 
 def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
     parser = argparse.ArgumentParser(prog="tickstream")
-    parser.add_argument("command", choices=["bars", "sentiment", "correlate", "dedup-urls", "frames"])
+    parser.add_argument("command", choices=["bars", "sentiment", "correlate", "dedup-urls", "frames", "alerts"])
     parser.add_argument("--servers")
     parser.add_argument("--trades-topic", default="stock-trades")
     parser.add_argument("--news-topic", default="market-news")
@@ -62,6 +71,10 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
     parser.add_argument("--frames-folder", help="folder of captured vendor frames (frame_id, received_at, payload)")
     parser.add_argument("--watchlist", help="watchlist table (ticker, slot, company)")
     parser.add_argument("--publish", help="topic folder receiving keyed trade records")
+    parser.add_argument("--alert-table", help="alerts: the stored alert table, followed as a stream")
+    parser.add_argument("--delivered", help="alerts: folder recording delivered notifications")
+    parser.add_argument("--start-after", type=int, default=0, help="alerts: backlog alert_id to skip")
+    parser.add_argument("--webhook", help="alerts: URL receiving {\"text\": message} posts")
     parser.add_argument("--every", default="10 seconds")
     parser.add_argument("--state-partitions", type=int, help="state partitions of a new checkpoint (default: cores)")
     parser.add_argument("--horizon", help="dedup-urls: forget URLs older than this behind the watermark")
@@ -109,6 +122,12 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
 
         stream = decode_news_records(_source(spark, args, "news"))
         query = jobs.start_append(stream, args.scored, args.checkpoint, trigger, transform=scored)
+    elif args.command == "alerts":
+        stream = spark.readStream.schema(schemas.STORED_ALERT).parquet(args.alert_table)
+        sender = webhook_sender(args.webhook) if args.webhook else None
+        query = jobs.start_alert_feed(
+            stream, args.delivered, args.checkpoint, _notifications, args.start_after, sender, trigger
+        )
     elif args.command == "frames":
         frames = spark.readStream.schema(schemas.CAPTURED_FRAME).parquet(args.frames_folder)
         basket = spark.read.schema(schemas.WATCHLIST).parquet(args.watchlist)
