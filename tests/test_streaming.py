@@ -364,3 +364,17 @@ def test_command_line_alert_feed(spark, sf0001):
          "--checkpoint", f"{work}/ck", "--once"], spark)
     sent = spark.read.parquet(f"{work}/sent")
     assert sent.count() == spark.read.parquet(table).where("alert_id > 5").count()
+
+
+def test_command_line_anomaly_checker_runs_once(spark, sf0001):
+    import os
+
+    from tickstream.cli import run
+
+    work = tempfile.mkdtemp(prefix="cli-anomalies-")
+    query = run(
+        ["anomalies", "--bars", f"{work}/bars", "--base", os.path.join(sf0001, "minute_bars.parquet"),
+         "--alerts", f"{work}/alerts", "--checkpoint", f"{work}/ck", "--once"],
+        spark,
+    )
+    assert query.exception() is None and not query.isActive

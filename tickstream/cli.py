@@ -8,6 +8,8 @@
         --publish /feeds/trades --checkpoint /chk/frames
     python -m tickstream.cli alerts --alert-table /data/alerts --delivered /data/delivered \
         --start-after 1200 --every "30 seconds" --checkpoint /chk/feed
+    python -m tickstream.cli anomalies --bars /data/bars --base /data/minute_bars.parquet \
+        --alerts /data/anomaly_alerts --every "60 seconds" --checkpoint /chk/anomalies
 
 Each command starts one streaming job with a processing-time trigger (or,
 with ``--once``, processes what is available and stops).  Sources are Kafka
@@ -17,6 +19,7 @@ topics when ``--servers`` is given, else folders of captured topic records.
 from __future__ import annotations
 
 import argparse
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +56,9 @@ def _trigger(args) -> dict:
 
 def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
     parser = argparse.ArgumentParser(prog="tickstream")
-    parser.add_argument("command", choices=["bars", "sentiment", "correlate", "dedup-urls", "frames", "alerts"])
+    parser.add_argument(
+        "command", choices=["bars", "sentiment", "correlate", "dedup-urls", "frames", "alerts", "anomalies"]
+    )
     parser.add_argument("--servers")
     parser.add_argument("--trades-topic", default="stock-trades")
     parser.add_argument("--news-topic", default="market-news")
@@ -122,6 +127,22 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
 
         stream = decode_news_records(_source(spark, args, "news"))
         query = jobs.start_append(stream, args.scored, args.checkpoint, trigger, transform=scored)
+    elif args.command == "anomalies":
+        base = (
+            spark.read.schema(schemas.BAR).parquet(args.base)
+            if args.base
+            else spark.createDataFrame([], schemas.BAR)
+        )
+        table = UpsertTable(spark, args.bars, base, schemas.BAR_KEY)
+        every = args.every if not args.once else "1 second"
+        query = jobs.start_periodic_anomaly_check(spark, table.current, args.alerts, args.checkpoint, every)
+        if args.once:
+            # one tick: wait for the first completed evaluation, then stop the clock
+            deadline = time.time() + 300
+            while not query.recentProgress and query.exception() is None and time.time() < deadline:
+                time.sleep(0.5)
+            query.stop()
+            return query
     elif args.command == "alerts":
         stream = spark.readStream.schema(schemas.STORED_ALERT).parquet(args.alert_table)
         sender = webhook_sender(args.webhook) if args.webhook else None
