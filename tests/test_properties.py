@@ -372,3 +372,31 @@ def test_decode_matches_plain_python(spark, objects, cut):
         ts_ms = want[3]
         in_range = ts_ms is not None and -62135596800000 <= ts_ms <= 253402300799999
         assert got[i]["ms"] == (ts_ms if in_range else None), t
+
+
+def test_count_jobs_add_up(spark, sf001):
+    from tickstream.plans import vendor
+
+    trades = feeds.trades(spark, sf001)
+    per_window = feeds.trade_ingest_counts(spark, sf001).agg(F.sum("trades")).first()[0]
+    assert per_window == trades.where(F.col("received_at").isNotNull()).count()
+
+    new = vendor.news_poll_counts(spark, sf001)
+    assert new.count() == spark.read.parquet(f"{sf001}/news_responses.parquet").count()
+    assert new.agg(F.sum("new_articles")).first()[0] == vendor.news_poll_ingest(spark, sf001).count()
+
+    frames = vendor.frame_ingest_counts(spark, sf001).agg(F.sum("trades"), F.sum("frames")).first()
+    flat = vendor.normalize_trade_frames(spark, sf001)
+    assert frames[0] == flat.count()
+    assert frames[1] >= flat.select("frame_id").distinct().count()
+
+
+def test_market_hours_summary_adds_up(spark, sf001):
+    summary = feeds.market_hours_summary(spark, sf001).agg(F.sum("trades"), F.sum("outside_hours")).first()
+    flagged = feeds.market_hours_flag(spark, sf001).where(F.col("event_time").isNotNull())
+    kept = flagged.join(
+        feeds.trades(spark, sf001).where(F.col("ticker").isNotNull()).select("partition", "offset"),
+        ["partition", "offset"],
+    )
+    assert summary[0] == kept.count()
+    assert summary[1] == kept.where(~F.col("in_market_hours")).count()
