@@ -54,7 +54,8 @@ def arrival_rank(
         F.lpad(part.cast("string"), 10, "0"),
         F.lpad(off.cast("string"), 19, "0"),
     )
-    return digits.cast("decimal(38,0)")
+    # try_cast: a negative partition or offset (never produced by Kafka) gives a null rank, not a failed job
+    return digits.try_cast("decimal(38,0)")
 
 
 def ohlcv_bars(
