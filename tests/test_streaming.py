@@ -378,3 +378,13 @@ def test_command_line_anomaly_checker_runs_once(spark, sf0001):
         spark,
     )
     assert query.exception() is None and not query.isActive
+
+
+def test_join_state_is_evicted_as_watermarks_advance(spark, sf001):
+    from tickstream.plans import streams
+
+    report = streams.join_state_report(spark, sf001, slices=6).orderBy("batch_id").collect()
+    assert len(report) >= 2
+    peak = max(r["state_rows"] for r in report)
+    assert report[-1]["state_rows"] < peak
+    assert sum(r["input_rows"] for r in report) > 0
