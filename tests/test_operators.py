@@ -429,3 +429,22 @@ def test_market_hours_in_exchange_zone_follows_daylight_saving(spark):
     df = spark.createDataFrame([(ts("2026-01-06T14:00:00"),), (ts("2026-07-07T14:00:00"),)], "t TIMESTAMP")
     got = [r[0] for r in df.select(in_market_hours("t", "09:30:00", "16:00:00", zone="America/New_York")).collect()]
     assert got == [False, True]
+
+
+def test_quarantine_reasons(spark):
+    from tickstream.operators.audits import quarantine_reason
+    from tickstream.sources.decode import TRADE_FIELDS
+
+    # made-up records for the test, some deliberately broken
+    values = [
+        None,
+        "[1, 2]",
+        '{"ticker": "A", "pri',
+        '{"ticker": "A", "price": 1.0, "volume": 2.5, "trade_timestamp": 1, "received_at": 2}',
+        '{"ticker": "A", "price": 1.0, "volume": 2, "trade_timestamp": 1, "received_at": 2}',
+        "{}",
+    ]
+    decoded = decode_trade_records(feed(spark, values), keep=("offset", "value"))
+    reason = quarantine_reason(F.col("value"), [F.col(c) for c in TRADE_FIELDS])
+    got = [r[0] for r in decoded.orderBy("offset").select(reason).collect()]
+    assert got == ["null_value", "unparseable", "unparseable", "null_field", None, "null_field"]
