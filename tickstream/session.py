@@ -62,9 +62,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if current.isDefined():
-            root = current.get()
+        try:
+            current = spark.sparkContext._jsc.sc().getCheckpointDir()
+            root = current.get() if current.isDefined() else None
+        except Exception:  # no JVM context to ask (Spark Connect): the setting above is the only source
+            root = None
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
