@@ -68,7 +68,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:  # no JVM context to ask (Spark Connect): the setting above is the only source
             root = None
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        try:
+            local = spark.sparkContext.master.startswith("local")
+        except Exception:
+            local = False
+        if not local:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="tickstream-")
         spark.sparkContext.setCheckpointDir(root)
