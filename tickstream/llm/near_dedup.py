@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,14 @@ from tickstream.session import new_work_dir
 #: Minima that form one band.
 BAND_ROWS = 6
 #: Hashes in the packed signature, and the low bits kept of each.
-PACKED_HASHES, PACKED_BITS = 192, 4
+PACKED_HASHES, PACKED_BITS = 1024, 2
 #: Chance that two texts just at the threshold share no band.
 MISS = 1e-5
 #: Standard deviations below the threshold at which an estimate still counts as a candidate.
 SLACK = 4.5
 
-_SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>, packed array<long>"
+_SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>"
+_PACKED = "node long, n long, p array<long>"
 
 
 def band_count(percent: int) -> int:
@@ -43,62 +45,68 @@ def band_count(percent: int) -> int:
     return math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** BAND_ROWS))
 
 
+def _factors(count: int, seed: int) -> np.ndarray:
+    """Odd multipliers, each of which orders the shingle hashes anew."""
+    return np.random.default_rng(seed).integers(1, 1 << 63, (count, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _minima(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    low = np.full(len(factors), np.iinfo(np.uint64).max)
+    for first in range(0, len(shingles), 512):
+        np.minimum(low, (factors * shingles[first : first + 512]).min(axis=1), out=low)
+    return low
+
+
+def _shingled(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """The ids and shingle sets of the texts, in blocks of bounded size."""
+    for batch in batches:
+        data, offsets = text_bytes(batch.column(1))
+        for first, last in row_blocks(offsets):
+            part = lower_ascii(data[offsets[first] : offsets[last]])
+            starts, bounds = word_starts(part, offsets[first : last + 1] - offsets[first])
+            hashed = hash_words(part, starts)
+            sets = [shingle_hashes(hashed[a:b], words) for a, b in zip(bounds, bounds[1:], strict=False)]
+            yield batch.column(0).slice(first, last - first), sets
+
+
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Shingle count, set digest, band hashes and packed low bits of each text."""
+    """Shingle count, set digest and band hashes of each text."""
     bands = band_count(percent)
-    hashes = max(PACKED_HASHES, bands * BAND_ROWS)
-    factors = np.random.default_rng(7).integers(1, 1 << 63, (hashes, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    weights = np.random.default_rng(8).integers(1, 1 << 63, BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    places = np.arange(PACKED_HASHES) % 64
-
-    def minima(shingles: np.ndarray) -> np.ndarray:
-        low = np.full(hashes, np.iinfo(np.uint64).max)
-        for first in range(0, len(shingles), 1024):
-            np.minimum(low, (factors * shingles[first : first + 1024]).min(axis=1), out=low)
-        return low
+    factors, weights = _factors(bands * BAND_ROWS, 7), _factors(BAND_ROWS, 8).ravel()
+    numbers = np.arange(bands, dtype=np.uint64) * weights[0]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from hashlib import blake2b
-
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
-            for first, last in row_blocks(offsets):
-                own = offsets[first : last + 1] - offsets[first]
-                part = lower_ascii(data[offsets[first] : offsets[last]])
-                starts, bounds = word_starts(part, own)
-                hashed = hash_words(part, starts)
-                counts, keys, band_hashes, packed = [], [], [], []
-                for i in range(last - first):
-                    shingles = shingle_hashes(hashed[bounds[i] : bounds[i + 1]], words)
-                    counts.append(len(shingles))
-                    keys.append(blake2b(shingles.tobytes(), digest_size=16).digest())
-                    if len(shingles) == 0:
-                        band_hashes.append([])
-                        packed.append([])
-                        continue
-                    low = minima(shingles)
-                    rows = low[: bands * BAND_ROWS].reshape(bands, BAND_ROWS) >> np.uint64(7)
-                    joined = (rows * weights).sum(axis=1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64) * weights[0]
-                    band_hashes.append(joined.view(np.int64))
-                    bits = low[:PACKED_HASHES] >> np.uint64(20)
-                    packed.append(np.concatenate([
-                        np.bitwise_or.reduceat(((bits >> np.uint64(b)) & np.uint64(1)) << places.astype(np.uint64), range(0, PACKED_HASHES, 64))
-                        for b in range(PACKED_BITS)
-                    ]).view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(first, last - first),
-                        pa.array(counts, pa.int64()),
-                        pa.array(keys, pa.binary()),
-                        pa.array(band_hashes, pa.list_(pa.int64())),
-                        pa.array(packed, pa.list_(pa.int64())),
-                    ],
-                    ["doc_id", "n_shingles", "set_key", "bands", "packed"],
-                )
+        for ids, sets in _shingled(batches, words):
+            keys = [blake2b(own.tobytes(), digest_size=16).digest() for own in sets]
+            hashes = [
+                ((_minima(own, factors).reshape(bands, BAND_ROWS) >> np.uint64(7)) * weights).sum(axis=1, dtype=np.uint64) + numbers if len(own) else own
+                for own in sets
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()), pa.array([h.view(np.int64) for h in hashes], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "bands"],
+            )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, _SIGNATURE)
 
 
+def packed_minima(texts: DataFrame, words: int) -> DataFrame:
+    """Set size ``n`` and packed signature ``p`` of each text: the low bits of its minima, one bit of 64 minima to an integer."""
+    factors, places = _factors(PACKED_HASHES, 9), (np.arange(PACKED_HASHES) % 64).astype(np.uint64)
+
+    def pack(own: np.ndarray) -> np.ndarray:
+        low = _minima(own, factors) >> np.uint64(20)
+        bits = [((low >> np.uint64(b)) & np.uint64(1)) << places for b in range(PACKED_BITS)]
+        return np.concatenate([np.bitwise_or.reduceat(row, range(0, PACKED_HASHES, 64)) for row in bits]).view(np.int64)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in _shingled(batches, words):
+            packed = pa.array([pack(own) for own in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(map(len, sets), pa.int64()), packed], ["node", "n", "p"])
+
+    return texts.select("doc_id", "text").mapInArrow(sign, _PACKED)
+
+
 def _may_link(percent: int) -> F.Column:
     """Whether the packed signatures ``p`` and ``q`` and the set sizes ``n`` and ``m`` allow the similarity."""
     groups = PACKED_HASHES // 64
@@ -158,8 +166,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     # one node for each distinct set, named by its smallest document
     nodes = stored(
         signed.where("n_shingles > 0").groupBy("set_key")
-        .agg(F.min("doc_id").alias("node"), F.min_by(F.struct("n_shingles", "bands", "packed"), "doc_id").alias("s"))
-        .select("set_key", "node", "s.*"),
+        .agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands")),
         "nodes",
     )
     spread = nodes.select("node", F.explode("bands").alias("band"))
@@ -169,13 +176,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
         .where("low < high").drop("high")
     )
     members = stored(spread.join(shared, "band"), "members")
-    packs = nodes.select("node", F.col("n_shingles").alias("n"), F.col("packed").alias("p"))
-    involved = stored(packs.join(members.select("node").distinct(), "node"), "involved")
-    texts = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").join(involved.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "texts"
-    )
-    ours = involved.select(F.col("node").alias("a"), "n", "p")
-    theirs = involved.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("p").alias("q"))
+    # only texts that share a bucket are looked at closely
+    sharing = members.select(F.col("node").alias("doc_id")).distinct()
+    texts = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(sharing, "doc_id", "left_semi"), "texts")
+    packs = stored(packed_minima(texts, words), "packed")
+    ours = packs.select(F.col("node").alias("a"), "n", "p")
+    theirs = packs.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("p").alias("q"))
 
     # every member of a bucket meets its smallest text and one other
     hubs = members.select(F.col("node").alias("a"), F.explode(F.array("low", "other")).alias("b")).where("a <> b")
@@ -188,13 +194,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     placed = members.select("band", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
-    mixed = stored(placed.join(largest.where("parts > 1"), "band").join(packs, "node"), "mixed")
-    small = mixed.where("component <> main").select("band", F.col("node").alias("a"), F.col("component").alias("c"), "n", "p")
+    mixed = stored(placed.join(largest.where("parts > 1"), "band").join(packs, "node").join(nodes.drop("set_key"), "node"), "mixed")
+    small = mixed.where("component <> main").select("band", F.col("node").alias("a"), F.col("component").alias("c"), "n", "p", "bands")
     every = mixed.select(
-        "band", F.col("node").alias("b"), F.col("component").alias("d"), "main", F.col("n").alias("m"), F.col("p").alias("q")
+        "band", F.col("node").alias("b"), F.col("component").alias("d"), "main", F.col("n").alias("m"), F.col("p").alias("q"),
+        F.col("bands").alias("others"),
     )
     across = (F.col("c") < F.col("d")) | (F.col("d") == F.col("main")) & (F.col("c") != F.col("d"))
-    rest = small.join(every, "band").where(across & _may_link(percent))
+    # a pair that shares several buckets is met in one of them only
+    once = F.col("band") == F.array_min(F.array_intersect("bands", "others"))
+    rest = small.join(every, "band").where(across & _may_link(percent) & once)
     rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(hubs, ["a", "b"], "left_anti")
     more = stored(_confirmed(rest, texts, words, percent), "more-links")
     stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
