@@ -65,11 +65,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of ``folder`` with ``start``, the number of ids of all documents before them."""
     rows = spark.read.schema(TOKEN_FILE).orc(folder)
-    # one row for each file: the window runs over a list of files, not over documents
+    # one row for each file: the window and the broadcast hold a list of files, not documents
     files = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     bases = files.select("part", F.coalesce(before, F.lit(0)).alias("base"))
-    return rows.join(bases, "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "ids")
+    return rows.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "ids")
 
 
 def token_digests(documents: DataFrame) -> DataFrame:
