@@ -448,3 +448,34 @@ def test_quarantine_reasons(spark):
     reason = quarantine_reason(F.col("value"), [F.col(c) for c in TRADE_FIELDS])
     got = [r[0] for r in decoded.orderBy("offset").select(reason).collect()]
     assert got == ["null_value", "unparseable", "unparseable", "null_field", None, "null_field"]
+
+
+def test_decoding_is_strict_about_json(spark):
+    from tickstream.operators.audits import quarantine_reason
+    from tickstream.sources.decode import decode_trade_records
+
+    good = {"ticker": "A", "price": 1.5, "volume": 3, "trade_timestamp": 1, "received_at": 2}
+    cases = [
+        (json.dumps(good), ("A", 1.5, 3), True),
+        ("{'ticker':'A'}", (None, None, None), False),
+        ('{"ticker":"A"} trailing', (None, None, None), False),
+        ('{"ticker":"A"},{"ticker":"B"}', (None, None, None), False),
+        ('{"ticker":"A","price":NaN}', (None, None, None), False),
+        ('{"ticker":"A","price":"NaN","volume":2}', ("A", None, 2), True),
+        ('{"ticker":12,"price":2}', (None, 2.0, None), True),
+        ('{"ticker":{"a":1},"price":2}', (None, 2.0, None), True),
+        ("[1]", (None, None, None), False),
+        ("[]", (None, None, None), False),
+        ("5", (None, None, None), False),
+        ("null", (None, None, None), False),
+        ("{}", (None, None, None), True),
+        (None, (None, None, None), False),
+    ]
+    records = spark.createDataFrame([(0, k, v) for k, (v, _, _) in enumerate(cases)], "partition INT, offset LONG, value STRING")
+    decoded = decode_trade_records(records, keep=("offset", "value"))
+    reason = quarantine_reason(F.col("value"), [F.col(c) for c in ("ticker", "price", "volume", "trade_timestamp", "received_at")])
+    got = {r["offset"]: r for r in decoded.withColumn("reason", reason).collect()}
+    assert len(got) == len(cases)
+    for k, (value, fields, is_object) in enumerate(cases):
+        assert (got[k]["ticker"], got[k]["price"], got[k]["volume"]) == fields, value
+        assert (got[k]["reason"] in ("unparseable", "tombstone", "null_value")) != is_object, (value, got[k]["reason"])

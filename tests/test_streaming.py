@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickstream import schemas
 from tickstream.plans.streams import _render_notifications
-from tickstream.sinks.tables import read_batches, read_table_rows, write_batch
+from tickstream.sinks.tables import batch_folder, read_batches, read_table_rows, write_batch
 from tickstream.sinks.upsert import UpsertTable
 from tickstream.streaming import jobs
 
@@ -372,12 +372,19 @@ def test_command_line_anomaly_checker_runs_once(spark, sf0001):
     from tickstream.cli import run
 
     work = tempfile.mkdtemp(prefix="cli-anomalies-")
-    query = run(
-        ["anomalies", "--bars", f"{work}/bars", "--base", os.path.join(sf0001, "minute_bars.parquet"),
-         "--alerts", f"{work}/alerts", "--checkpoint", f"{work}/ck", "--once"],
+    now = dt.datetime.now(UTC).replace(second=0, microsecond=0)
+    # made-up bars up to the present minute: small moves, then a jump
+    rows = [
+        ("A", now - dt.timedelta(minutes=k + 1), now - dt.timedelta(minutes=k), 100.0, 109.0, 99.0, 108.0 if k == 1 else 100.0 + k % 2, 1, 1, now)
+        for k in range(1, 20)
+    ]
+    spark.createDataFrame(rows, schemas.BAR).write.parquet(f"{work}/base")
+    found = run(
+        ["anomalies", "--bars", f"{work}/bars", "--base", f"{work}/base", "--alerts", f"{work}/alerts", "--checkpoint", f"{work}/ck", "--once"],
         spark,
     )
-    assert query.exception() is None and not query.isActive
+    assert [r["ticker"] for r in found.collect()] == ["A"]
+    assert os.path.isdir(f"{work}/alerts")
 
 
 def test_join_state_is_evicted_as_watermarks_advance(spark, sf001):
@@ -388,3 +395,100 @@ def test_join_state_is_evicted_as_watermarks_advance(spark, sf001):
     peak = max(r["state_rows"] for r in report)
     assert report[-1]["state_rows"] < peak
     assert sum(r["input_rows"] for r in report) > 0
+
+
+def test_two_queries_write_one_table_and_half_written_batches_stay_hidden(spark):
+    work = tempfile.mkdtemp(prefix="writers-")
+    df = spark.createDataFrame([("A", 1.0)], "ticker STRING, price DOUBLE")
+    assert write_batch(df, f"{work}/t", 0, writer="one") and write_batch(df, f"{work}/t", 0, writer="two")
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(batch_folder(f"{work}/t", 1, "one"))
+    assert read_table_rows(spark, f"{work}/t", df.schema).count() == 2
+    assert write_batch(df, f"{work}/t", 1, writer="one")
+    assert read_table_rows(spark, f"{work}/t", df.schema).count() == 3
+
+
+def test_half_written_tick_is_repeated_whole(spark):
+    work = tempfile.mkdtemp(prefix="half-tick-")
+    start = dt.datetime(2026, 3, 2, 10, 0, tzinfo=UTC)
+    rows = [
+        (ticker, start + dt.timedelta(minutes=i), start + dt.timedelta(minutes=i + 1), 100.0, 101.0, 99.0, float(c), 1, 1, start)
+        for ticker in "AB" for i, c in enumerate([101, 99, 101, 99, 100, 103])
+    ]
+    bars_df = spark.createDataFrame(rows, schemas.BAR)
+    whole = jobs.anomaly_tick(bars_df, "2026-03-02T10:06:00", f"{work}/other", 0)
+    half = whole.where("ticker = 'A'").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    half.parquet(batch_folder(f"{work}/alerts", 0))
+    again = jobs.anomaly_tick(bars_df, "2026-03-02T10:06:00", f"{work}/alerts", 0)
+    assert sorted(r["ticker"] for r in again.collect()) == ["A", "B"]
+
+
+def test_new_checkpoint_over_an_old_bar_table_and_compaction(spark):
+    work = tempfile.mkdtemp(prefix="bars-again-")
+    topic = f"{work}/topic"
+    table = UpsertTable(spark, f"{work}/bars", spark.createDataFrame([], schemas.BAR), schemas.BAR_KEY)
+    for k, price in enumerate([1.0, 2.0, 3.0]):
+        trade = {"ticker": "A", "price": price, "volume": 1, "trade_timestamp": 600_000 + k, "received_at": 0}
+        _records(spark, [trade], k).coalesce(1).write.mode("append").parquet(topic)
+        _run(jobs.start_bar_upsert(jobs.minute_bar_stream(_stream(spark, topic)), table, f"{work}/ck{k}"))
+        assert [(r["close"], r["trade_count"]) for r in table.current().collect()] == [(price, k + 1)]
+        if k == 1:
+            table.compact(f"{work}/compacted")
+            assert not [f for f in table.current().inputFiles() if "/log/" in f]
+    assert len({f.rsplit("/", 1)[0] for f in table.current().inputFiles() if "/log/" in f}) == 1
+
+
+def test_both_detectors_feed_one_table_and_every_alert_arrives(spark, sf0001, monkeypatch):
+    import os
+
+    from tickstream import cli
+    from tickstream.streaming import jobs as live
+
+    work = tempfile.mkdtemp(prefix="monitor-")
+    for name in ("trade_feed", "news_feed"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).write.parquet(f"{work}/{name}")
+    table = f"{work}/alerts"
+    cli.run(["correlate", "--trades-folder", f"{work}/trade_feed", "--news-folder", f"{work}/news_feed", "--alerts", table,
+             "--checkpoint", f"{work}/ck-join", "--once"], spark)
+    bars_df = spark.read.parquet(os.path.join(sf0001, "minute_bars.parquet"))
+    as_of = bars_df.where("abs(close - open) > 0").agg(F.max("window_end")).first()[0]
+    for minutes in range(0, 60, 10):
+        live.anomaly_tick(bars_df, as_of - dt.timedelta(minutes=minutes), table, minutes, writer="checker")
+    stored = read_table_rows(spark, table, schemas.STORED_ALERT)
+    ids = sorted(r["alert_id"] for r in stored.select("alert_id").collect())
+    assert len(set(ids)) == len(ids) > 0
+    feed = ["alerts", "--alert-table", table, "--delivered", f"{work}/sent", "--checkpoint", f"{work}/ck-feed", "--once"]
+    sent, write = [], live.write_batch
+
+    def deliver(rows, sender):
+        sent.append(sorted(r["alert_id"] for r in rows.collect()))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped between sending and recording")
+
+    monkeypatch.setattr(live, "deliver", deliver)
+    monkeypatch.setattr(live, "write_batch", stop)
+    try:
+        cli.run(feed, spark)
+    except Exception as error:
+        assert "stopped between" in str(error)
+    monkeypatch.setattr(live, "write_batch", write)
+    cli.run(feed, spark)
+    cli.run(feed, spark)
+    assert sent == [ids, ids]
+
+
+def test_join_forgets_news_beyond_the_look_back(spark):
+    # made-up trades and articles, hours apart
+    work, base = tempfile.mkdtemp(prefix="news-state-"), 1_772_458_800
+    for k, hours in enumerate((0, 5, 10, 10)):
+        at = base + 3600 * hours + k
+        trade = {"ticker": "A", "price": 1.0, "volume": 1, "trade_timestamp": at * 1000, "received_at": 0}
+        _records(spark, [trade], k).coalesce(1).write.mode("append").parquet(f"{work}/trades")
+        article = {"ticker": "A", "headline": f"h{hours}", "url": f"u{k}", "published_at": at - 60}
+        _records(spark, [article], k).coalesce(1).write.mode("append").parquet(f"{work}/news")
+        stream = jobs.news_alert_stream(_stream(spark, f"{work}/trades"), _stream(spark, f"{work}/news"))
+        _run(jobs.start_append(stream, f"{work}/alerts", f"{work}/ck"))
+    state = spark.read.format("statestore").option("joinSide", "right").load(f"{work}/ck")
+    held = {r[0] for r in state.select("value.n_headline").distinct().collect()}
+    assert held == {"h10"}
+    assert read_table_rows(spark, f"{work}/alerts", schemas.ALERT).count() == 6

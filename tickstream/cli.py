@@ -9,7 +9,7 @@
     python -m tickstream.cli alerts --alert-table /data/alerts --delivered /data/delivered \
         --start-after 1200 --every "30 seconds" --checkpoint /chk/feed
     python -m tickstream.cli anomalies --bars /data/bars --base /data/minute_bars.parquet \
-        --alerts /data/anomaly_alerts --every "60 seconds" --checkpoint /chk/anomalies
+        --alerts /data/alerts --every "60 seconds" --checkpoint /chk/anomalies
 
 Each command starts one streaming job with a processing-time trigger (or,
 with ``--once``, processes what is available and stops).  Sources are Kafka
@@ -23,6 +23,7 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstream import schemas
 from tickstream.functions.text import article_text
@@ -30,6 +31,7 @@ from tickstream.operators import alerts as alert_ops
 from tickstream.operators import rules, sentiment
 from tickstream.session import build_session
 from tickstream.sinks.notify import webhook_sender
+from tickstream.sinks.tables import with_alert_ids
 from tickstream.sinks.upsert import UpsertTable
 from tickstream.sources.decode import decode_news_records
 from tickstream.sources.tables import spread_stream, stream_feed
@@ -80,11 +82,12 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
     parser.add_argument("--delivered", help="alerts: folder recording delivered notifications")
     parser.add_argument("--start-after", type=int, default=0, help="alerts: backlog alert_id to skip")
     parser.add_argument("--webhook", help="alerts: URL receiving {\"text\": message} posts")
-    parser.add_argument("--every", default="10 seconds")
+    parser.add_argument("--every", help="time between runs (default: 60 seconds for anomalies, else 10 seconds)")
     parser.add_argument("--state-partitions", type=int, help="state partitions of a new checkpoint (default: cores)")
     parser.add_argument("--horizon", help="dedup-urls: forget URLs older than this behind the watermark")
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
+    args.every = args.every or ("60 seconds" if args.command == "anomalies" else "10 seconds")
     spark = spark or build_session(app_name=f"tickstream-{args.command}")
     trigger = _trigger(args)
 
@@ -105,7 +108,8 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
     elif args.command == "correlate":
         stream = jobs.news_alert_stream(_source(spark, args, "trades"), _source(spark, args, "news"))
         query = jobs.start_append(
-            stream, args.alerts, args.checkpoint, trigger, skip_empty=True, state_partitions=args.state_partitions
+            stream, args.alerts, args.checkpoint, trigger, skip_empty=True, transform=with_alert_ids,
+            state_partitions=args.state_partitions,
         )
     elif args.command == "sentiment":
         words = spark.read.schema(schemas.LEXICON).parquet(args.lexicon)
@@ -134,15 +138,11 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
             else spark.createDataFrame([], schemas.BAR)
         )
         table = UpsertTable(spark, args.bars, base, schemas.BAR_KEY)
-        every = args.every if not args.once else "1 second"
-        query = jobs.start_periodic_anomaly_check(spark, table.current, args.alerts, args.checkpoint, every)
         if args.once:
-            # one tick: wait for the first completed evaluation, then stop the clock
-            deadline = time.time() + 300
-            while not query.recentProgress and query.exception() is None and time.time() < deadline:
-                time.sleep(0.5)
-            query.stop()
-            return query
+            minute = int(time.time()) // 60
+            as_of = F.timestamp_seconds(F.lit(minute * 60))
+            return jobs.anomaly_tick(table.current(), as_of, args.alerts, minute, writer="single-check")
+        query = jobs.start_periodic_anomaly_check(spark, table.current, args.alerts, args.checkpoint, args.every)
     elif args.command == "alerts":
         stream = spark.readStream.schema(schemas.STORED_ALERT).parquet(args.alert_table)
         sender = webhook_sender(args.webhook) if args.webhook else None

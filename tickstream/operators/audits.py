@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tickstream.sources.decode import is_json_object
 from tickstream.functions.time import MICROS_PER_SECOND, floor_div, in_market_hours, utc_date, utc_floor
 
 CHUNK_SECONDS = 60
@@ -183,7 +184,7 @@ def quarantine_reason(value: Column, decoded_fields: Sequence[Column]) -> Column
     any_null = F.lit(False)
     for c in decoded_fields:
         any_null = any_null | c.isNull()
-    is_object = F.json_object_keys(value.cast("string")).isNotNull()
+    is_object = is_json_object(value)
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~is_object, F.lit("unparseable"))

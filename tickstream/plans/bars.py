@@ -102,15 +102,15 @@ def anomaly_alerts_at(
     """Statistical alerts at ``as_of``, appended to the alert table at ``alerts_path``.
 
     Only the look-back of the bar table is read (the range reaches the
-    scan).  The append is keyed by the evaluation minute, so running the
+    scan).  The append is keyed by ``as_of``, so running the
     check again for the same ``as_of`` adds nothing.  Returns the alerts of
     this evaluation.
     """
     found = anomaly.anomaly_alerts(read_bars(spark, root), as_of)
     path = alerts_path or f"{new_work_dir(spark, 'anomaly-alerts')}/alerts"
-    minute = spark.range(1).select(F.floor(F.unix_seconds(anomaly.as_timestamp(as_of)) / 60)).first()[0]
-    write_batch(found, path, int(minute))
-    return spark.read.schema(schemas.ALERT).parquet(batch_folder(path, int(minute)))
+    moment = int(spark.range(1).select(F.unix_micros(anomaly.as_timestamp(as_of))).first()[0])
+    write_batch(found, path, moment, writer="anomaly-check")
+    return spark.read.schema(schemas.ALERT).parquet(batch_folder(path, moment, "anomaly-check"))
 
 
 def anomaly_backfill(spark: SparkSession, root: str) -> DataFrame:

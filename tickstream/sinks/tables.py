@@ -1,19 +1,23 @@
 """Replay-safe table sinks for ``foreachBatch``.
 
 A micro-batch that is replayed after a failure carries the same rows and the
-same ``batch_id``.  Each sink therefore writes batch ``n`` into its own
-folder ``batch_id=n`` and records a commit marker; a replay of a committed
-batch is skipped, so it neither duplicates nor re-stamps rows.  Readers see
-the table as the union of its committed batch folders.
+same number.  Each sink therefore writes batch ``n`` of a query into its own
+folder ``writer=<query>/batch_id=n`` and records a commit marker; a replay of a
+committed batch is skipped, so it neither duplicates nor re-stamps rows.
+Several queries may append to one table.  Readers see the union of the
+committed batch folders only.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH_COL = "batch_id"
+WRITER_COL = "writer"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -27,42 +31,67 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
+def query_name(spark: SparkSession, checkpoint: str) -> str:
+    """The identity of the streaming query with this checkpoint: it outlives restarts and is new with a new checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def batch_folder(path: str, batch_id: int, writer: str = "job") -> str:
+    return f"{path.rstrip('/')}/{WRITER_COL}={writer}/{BATCH_COL}={batch_id}"
+
+
+def is_committed(spark: SparkSession, path: str, batch_id: int, writer: str = "job") -> bool:
+    """True when the writer's batch ``batch_id`` was fully written (its success marker exists)."""
+    return path_exists(spark, f"{batch_folder(path, batch_id, writer)}/_SUCCESS")
 
 
-def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """True when batch ``batch_id`` was fully written (the writer's success marker exists)."""
-    return path_exists(spark, f"{batch_folder(path, batch_id)}/_SUCCESS")
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of all committed batches."""
+    fs, pattern = _fs_path(spark, f"{path.rstrip('/')}/{WRITER_COL}=*/{BATCH_COL}=*/_SUCCESS")
+    return [marker.getPath().getParent().toString() for marker in fs.globStatus(pattern) or []]
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, skip_empty: bool = False) -> bool:
-    """Write one micro-batch as its own folder; returns False when nothing was written.
+def write_batch(df: DataFrame, path: str, batch_id: int, skip_empty: bool = False, writer: str = "job") -> bool:
+    """Write one micro-batch of ``writer`` as its own folder; returns False when nothing was written.
 
     A committed batch is not written again.  A partial earlier attempt (no
     success marker) is overwritten.  With ``skip_empty`` an empty batch
     writes nothing.
     """
     spark = df.sparkSession
-    if is_committed(spark, path, batch_id):
+    if is_committed(spark, path, batch_id, writer):
         return False
     if skip_empty and df.isEmpty():
         return False
-    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+    df.write.mode("overwrite").parquet(batch_folder(path, batch_id, writer))
     return True
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All committed batches of a table, with their ``batch_id``; empty when none exist."""
-    full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType())])
-    if not path_exists(spark, path):
+def read_batches(spark: SparkSession, path: str, schema: StructType, folders: list[str] | None = None) -> DataFrame:
+    """The committed batches of a table (or those in ``folders``), with ``writer`` and ``batch_id``; empty when none exist."""
+    full = StructType([*schema.fields, StructField(WRITER_COL, StringType()), StructField(BATCH_COL, LongType())])
+    folders = committed_folders(spark, path) if folders is None else folders
+    if not folders:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+    return spark.read.schema(full).option("basePath", path).parquet(*folders)
 
 
 def read_table_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of an append table, without the batch column."""
-    return read_batches(spark, path, schema).drop(BATCH_COL)
+    """The rows of an append table, without the columns of the batches."""
+    return read_batches(spark, path, schema).drop(WRITER_COL, BATCH_COL)
+
+
+def with_alert_ids(alerts: DataFrame) -> DataFrame:
+    """Number the rows of one batch with ``alert_id``, above all batches written earlier.
+
+    The milliseconds of the write lead the number; a row's place in the batch
+    follows.  The numbers rise but leave gaps.
+    """
+    parts = 1024
+    place = F.monotonically_increasing_id()  # the partition's number above 33 bits for the row in it
+    part, row = F.shiftright(place, 33), place.bitwiseAND((1 << 33) - 1)
+    now = F.unix_millis(F.current_timestamp())
+    return alerts.coalesce(parts).withColumn("alert_id", F.shiftleft(now, 22) + row * parts + part)
 
 
 def staging_overwrite(batch: DataFrame, path: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 Values are parsed permissively with a fixed schema: malformed JSON, a
 non-object or a null value gives a row whose fields are all null, and a field
-of an unfitting JSON type (a fractional or quoted volume, a string price) is
-null on its own.  No record is dropped here; filters downstream decide.
+of an unfitting JSON type (a fractional or quoted volume, a string price, a
+numeric ticker) is null on its own.  No record is dropped here; filters downstream decide.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from tickstream import schemas
 from tickstream.functions.time import epoch_ms_to_time, epoch_s_to_time
@@ -18,6 +19,25 @@ TRADE_FIELDS = tuple(f.name for f in schemas.TRADE_VALUE.fields)
 NEWS_FIELDS = tuple(f.name for f in schemas.NEWS_VALUE.fields)
 
 
+#: JSON as the standard has it: no single quotes, no NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _only_object(value: Column, fields: StructType) -> Column:
+    """``value`` parsed as one JSON object, in an array; the array holds null for anything else.
+
+    Parsed between brackets, text after the object is malformed or a second element.
+    """
+    listed = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), ArrayType(fields), _STRICT)
+    return F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, found[0]))
+
+
+def is_json_object(value: Column) -> Column:
+    """Whether ``value`` is one JSON object and nothing else; false for null."""
+    fields = StructType([StructField("ticker", VariantType())])
+    return F.coalesce(_only_object(value, fields)[0].isNotNull(), F.lit(False))
+
+
 def decode_value(records: DataFrame, value_schema, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Parse each record's UTF-8 JSON ``value`` with ``value_schema`` and flatten it.
 
@@ -26,10 +46,19 @@ def decode_value(records: DataFrame, value_schema, keep: tuple[str, ...] = ("par
     parse: pushed below it, as Catalyst does with a plain projection, each
     filtered field would re-parse the JSON, and ahead of an exchange that
     spreads the records the parse would even run before the spreading.
-    A null value unpacks to a row of nulls.
+    A null value unpacks to a row of nulls.  Text fields are parsed as
+    variants, which know whether the JSON had a string there.
     """
-    parsed = F.from_json(F.col("value").cast("string"), value_schema)
-    return records.select(*keep, F.inline(F.array(parsed)))
+    texts = {f.name for f in value_schema if isinstance(f.dataType, StringType)}
+    fields = StructType([StructField(f.name, VariantType()) if f.name in texts else f for f in value_schema])
+    flat = records.select(*keep, F.inline(_only_object(F.col("value"), fields)))
+
+    def field(name: str) -> Column:
+        if name not in texts:
+            return F.col(name)
+        return F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string")).alias(name)
+
+    return flat.select(*keep, *(field(f.name) for f in value_schema))
 
 
 def decode_trade_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

@@ -27,7 +27,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tickstream.operators import bars as bar_ops
 from tickstream.operators import correlate
 from tickstream.sinks.notify import deliver
-from tickstream.sinks.tables import batch_folder, write_batch
+from tickstream.sinks.tables import (
+    batch_folder,
+    is_committed,
+    query_name,
+    read_table_rows,
+    with_alert_ids,
+    write_batch,
+)
 from tickstream.sinks.upsert import UpsertTable
 from tickstream.sources.decode import decode_news_records, decode_trade_records
 
@@ -107,12 +114,13 @@ def start_bar_upsert(
     """Upsert every changed bar (update mode) into ``table``; ``after_upsert`` runs next."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        name = query_name(table.spark, checkpoint)
         if after_upsert is None:
-            table.upsert(batch, batch_id)
+            table.upsert(batch, batch_id, name)
             return
         batch = batch.persist()
         try:
-            table.upsert(batch, batch_id)
+            table.upsert(batch, batch_id, name)
             after_upsert(batch, batch_id)
         finally:
             batch.unpersist()
@@ -126,8 +134,12 @@ def news_alert_stream(
     news_records: DataFrame,
     trade_delay: str = TRADE_DELAY,
     news_delay: str = NEWS_DELAY,
+    spread: int = 4,
 ) -> DataFrame:
-    """News-correlated alert rows from a trade stream and a news stream."""
+    """News-correlated alert rows from a trade stream and a news stream.
+
+    The trades of a busy ticker are dealt over ``spread`` join keys.
+    """
     trades = (
         decode_trade_records(trade_records)
         .select("ticker", "price", "event_time")
@@ -138,7 +150,7 @@ def news_alert_stream(
         .select("ticker", "headline", "news_time")
         .withWatermark("news_time", news_delay)
     )
-    return correlate.news_alert_rows(correlate.trade_news_pairs(trades, news))
+    return correlate.news_alert_rows(correlate.trade_news_pairs(trades, news, spread=spread))
 
 
 def start_append(
@@ -154,13 +166,14 @@ def start_append(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform is not None else batch
+        name = query_name(batch.sparkSession, checkpoint)
         if not skip_empty:
-            write_batch(out, path, batch_id)
+            write_batch(out, path, batch_id, writer=name)
             return
         # the emptiness check and the write share one evaluation of the batch
         out = out.persist()
         try:
-            write_batch(out, path, batch_id, skip_empty=True)
+            write_batch(out, path, batch_id, skip_empty=True, writer=name)
         finally:
             out.unpersist()
 
@@ -189,19 +202,22 @@ def start_alert_feed(
     sender: Callable[[str], None] | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Deliver every alert with ``alert_id > start_after`` once, and record what was delivered.
+    """Deliver every alert with ``alert_id > start_after``, and record what was delivered.
 
-    The checkpoint holds the delivery position.  A batch is recorded before
-    its notifications go out, and a replay of a recorded batch sends nothing,
-    so under failures a notification may be lost but is never repeated by a
-    replay; receivers can also deduplicate on ``alert_id``.
+    The checkpoint holds the delivery position.  A batch is recorded after its
+    notifications went out, and a recorded batch is not sent again.  A stop in
+    between repeats notifications but loses none; receivers can drop repeats
+    by ``alert_id``.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        name = query_name(batch.sparkSession, checkpoint)
+        if is_committed(batch.sparkSession, path, batch_id, name):
+            return
         rendered = render(batch.where(F.col("alert_id") > start_after)).persist()
         try:
-            if write_batch(rendered, path, batch_id):
-                deliver(rendered, sender)
+            deliver(rendered, sender)
+            write_batch(rendered, path, batch_id, writer=name)
         finally:
             rendered.unpersist()
 
@@ -209,35 +225,32 @@ def start_alert_feed(
 
 
 def anomaly_tick(
-    bars: DataFrame, as_of, alerts_path: str, tick_id: int, lookback_minutes: int = 35
+    bars: DataFrame, as_of, alerts_path: str, tick_id: int, lookback_minutes: int = 35, writer: str = "job"
 ) -> DataFrame:
     """One run of the scheduled anomaly check: alert each (ticker, bar) at most once.
 
     ``bars`` is the stored bar table; the check runs at ``as_of`` and its
     alerts are kept only for bars not alerted by an earlier tick (an anti
-    join on (ticker, window_start) against the alert table).  The tick's
-    alerts are appended as batch ``tick_id``; a repeated tick is skipped.
-    Returns the alerts written.
+    join on (ticker, window_start) against the committed alerts).  The tick's
+    alerts are numbered and appended as batch ``tick_id``; a repeated tick is
+    skipped.  The table may hold the alerts of other detectors too.  Returns
+    the alerts written.
     """
     from tickstream.operators.anomaly import anomaly_alerts, latest_bar_zscores
-    from tickstream.sinks.tables import path_exists
-
     spark = bars.sparkSession
     scored = latest_bar_zscores(bars, as_of, lookback_minutes).where("is_anomaly")
     found = anomaly_alerts(bars, as_of, lookback_minutes).join(
         scored.select("ticker", "window_start"), "ticker"
     )
-    if path_exists(spark, alerts_path):
-        seen = spark.read.parquet(alerts_path).select("ticker", "window_start")
-        found = found.join(seen, ["ticker", "window_start"], "left_anti")
-    found = found.persist()
+    seen = read_table_rows(spark, alerts_path, scored.select("ticker", "window_start").schema)
+    found = with_alert_ids(found.join(seen, ["ticker", "window_start"], "left_anti")).persist()
     try:
-        written = write_batch(found, alerts_path, tick_id, skip_empty=True)
+        written = write_batch(found, alerts_path, tick_id, skip_empty=True, writer=writer)
     finally:
         found.unpersist()
     if not written:
         return spark.createDataFrame([], found.schema)
-    return spark.read.schema(found.schema).parquet(batch_folder(alerts_path, tick_id))
+    return spark.read.schema(found.schema).parquet(batch_folder(alerts_path, tick_id, writer))
 
 
 def start_periodic_anomaly_check(
@@ -256,7 +269,8 @@ def start_periodic_anomaly_check(
     clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
     def tick(batch: DataFrame, batch_id: int) -> None:
-        anomaly_tick(read_bars(), F.date_trunc("minute", F.current_timestamp()), alerts_path, batch_id)
+        now = F.date_trunc("minute", F.current_timestamp())
+        anomaly_tick(read_bars(), now, alerts_path, batch_id, writer=query_name(spark, checkpoint))
 
     return (
         clock.writeStream.option("checkpointLocation", checkpoint)
@@ -284,19 +298,17 @@ def start_news_poll_ingest(
     records are published before its URLs are recorded; a replay finds the
     published folder committed and only completes the record of seen URLs.
     """
-    from tickstream.sinks.tables import path_exists
     from tickstream.sinks.topic import keyed_records
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        name = query_name(spark, checkpoint)
         fresh = first_new(batch)
-        if path_exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).select("url")
-            fresh = fresh.join(seen, "url", "left_anti")
-        fresh = fresh.persist()
+        seen = read_table_rows(spark, seen_path, fresh.select("url").schema)
+        fresh = fresh.join(seen, "url", "left_anti").persist()
         try:
-            write_batch(keyed_records(fresh, fields), topic_path, batch_id)
-            write_batch(fresh.select("url"), seen_path, batch_id)
+            write_batch(keyed_records(fresh, fields), topic_path, batch_id, writer=name)
+            write_batch(fresh.select("url"), seen_path, batch_id, writer=name)
         finally:
             fresh.unpersist()
 
