@@ -229,6 +229,8 @@ def archive_pages(spark: SparkSession, pages: DataFrame, folder: str) -> DataFra
     """
     write_pages(pages, f"{folder}/crawl").write.parquet(f"{folder}/written")
     written = spark.read.schema(_WRITTEN).parquet(f"{folder}/written")
-    normalise_archives(revisits(written), f"{folder}/crawl", f"{folder}/pages").write.parquet(f"{folder}/archives")
+    # one task for each archive: the rows are few, but each stands for a record to be rewritten
+    count = max(1, written.select("archive").distinct().count())
+    normalise_archives(revisits(written).repartition(count, "archive"), f"{folder}/crawl", f"{folder}/pages").write.parquet(f"{folder}/archives")
     archives = spark.read.schema(_ARCHIVE).parquet(f"{folder}/archives")
-    return read_archives(archives.repartition("archive"), f"{folder}/pages")
+    return read_archives(archives.repartition(count, "archive"), f"{folder}/pages")
