@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tickstream.session import new_work_dir
 
+#: Buckets of an index, and so the tasks that read it: 25 billion digests give buckets of about 4 GB.
+INDEX_BUCKETS = 256
+
 
 def text_digests(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the SHA-256 ``digest`` of the UTF-8 text with A-Z lower-cased; null counts as empty."""
@@ -29,7 +32,7 @@ def text_digests(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(digest, "doc_id long, digest binary")
 
 
-def open_index(spark: SparkSession, name: str, folder: str, buckets: int = 64) -> str:
+def open_index(spark: SparkSession, name: str, folder: str, buckets: int = INDEX_BUCKETS) -> str:
     """Register the index kept in ``folder`` as table ``name``, new or with what earlier runs left; returns the name.
 
     Choose ``buckets`` once, for the size that the index will reach.
@@ -41,7 +44,7 @@ def open_index(spark: SparkSession, name: str, folder: str, buckets: int = 64) -
     return name
 
 
-def add_documents(spark: SparkSession, index: str, docs: DataFrame, buckets: int = 64) -> DataFrame:
+def add_documents(spark: SparkSession, index: str, docs: DataFrame, buckets: int = INDEX_BUCKETS) -> DataFrame:
     """Deduplicate ``docs`` (``doc_id``, ``text``) against ``index`` and add their new texts to it.
 
     Of equal texts, a document already in the index stays, else the largest
