@@ -53,14 +53,16 @@ def add_documents(spark: SparkSession, index: str, docs: DataFrame, buckets: int
     ``text_sha256``.  A batch that is added again, say after a lost driver,
     gives the same rows and leaves the index as it is.
     """
-    path = f"{new_work_dir(spark, 'digests')}/batch"
-    text_digests(docs).write.parquet(path)
-    batch = spark.read.schema("doc_id long, digest binary").parquet(path)
+    work = new_work_dir(spark, "digests")
+    text_digests(docs).write.parquet(f"{work}/batch")
+    batch = spark.read.schema("doc_id long, digest binary").parquet(f"{work}/batch")
     groups = batch.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     fresh = groups.join(spark.table(index).hint("merge"), "digest", "left_anti")
     fresh.select("digest", "keep_id").repartition(buckets, "digest").write.insertInto(index)
     classes = groups.drop("keep_id").join(spark.table(index).hint("merge"), "digest")
-    found = batch.join(classes, "digest")
+    # written, as a join straight from the buckets cannot be split where one text has very many copies
+    classes.write.parquet(f"{work}/classes")
+    found = batch.join(spark.read.schema(classes.schema).parquet(f"{work}/classes"), "digest")
     return found.select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
     )
