@@ -57,6 +57,9 @@ def add_documents(spark: SparkSession, index: str, docs: DataFrame, buckets: int
     text_digests(docs).write.parquet(f"{work}/batch")
     batch = spark.read.schema("doc_id long, digest binary").parquet(f"{work}/batch")
     groups = batch.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # written, as the optimiser would otherwise join every copy before it counts them
+    groups.write.parquet(f"{work}/groups")
+    groups = spark.read.schema(groups.schema).parquet(f"{work}/groups")
     fresh = groups.join(spark.table(index).hint("merge"), "digest", "left_anti")
     fresh.select("digest", "keep_id").repartition(buckets, "digest").write.insertInto(index)
     classes = groups.drop("keep_id").join(spark.table(index).hint("merge"), "digest")
