@@ -91,7 +91,19 @@ def test_url_dedup_is_first_arrival_and_idempotent(spark, rows):
 def test_prior_max_equals_brute_force(spark, values):
     data = [(T0 + dt.timedelta(seconds=7 * i), i % 3, i, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(data, "timestamp TIMESTAMP, partition INT, offset BIGINT, v BIGINT")
-    got = {r["offset"]: r["prior_max"] for r in audits.prior_max(df, "v", chunk_seconds=30, chunks_per_block=3).collect()}
+    got = {r["offset"]: r["prior_max"] for r in audits.prior_max(df, "v", ranges=5).collect()}
+    running = None
+    for _, _, off, v in sorted(data):
+        assert got[off] == running
+        running = v if running is None else max(running, v)
+
+
+def test_prior_max_cuts_a_feed_stamped_at_one_instant(spark):
+    data = [(T0, i % 3, i, (i * 7919) % 1009) for i in range(3000)]
+    df = spark.createDataFrame(data, "timestamp TIMESTAMP, partition INT, offset BIGINT, v BIGINT")
+    sizes = [r["count"] for r in audits.arrival_ranges(df, ranges=8).groupBy("_range").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 3 * 3000 / 8
+    got = {r["offset"]: r["prior_max"] for r in audits.prior_max(df, "v", ranges=8).collect()}
     running = None
     for _, _, off, v in sorted(data):
         assert got[off] == running

@@ -3,11 +3,10 @@
 The lateness audits replay a stream's event-time watermark over a table in
 arrival order.  The watermark before a record is the greatest event time of
 all earlier records minus the allowed delay: a prefix maximum over the whole
-feed.  It is computed in two levels so that no task sees the whole feed:
-arrival order is cut into chunks (one minute of broker time each), each
-chunk's maximum is found by a grouped aggregate, a running maximum over the
-chunk table, itself cut into day blocks, gives every chunk the maximum of
-all chunks before it, and a window inside each chunk finishes the prefix.
+feed.  No task sees the whole feed: arrival order is cut into ranges of
+similar row count, a grouped aggregate finds each range's maximum, a running
+maximum over the few ranges gives each the maximum of all before it, and a
+window inside each range finishes the prefix.
 """
 
 from __future__ import annotations
@@ -20,54 +19,54 @@ from pyspark.sql.window import Window
 
 from tickstream.sources.decode import is_json_object
 from tickstream.functions.time import MICROS_PER_SECOND, floor_div, in_market_hours, utc_date, utc_floor
+from tickstream.session import new_work_dir
 
-CHUNK_SECONDS = 60
+ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
 
-def _prior_over(table: DataFrame, order_col: str, value_col: str, group_col: str | None, out_col: str) -> DataFrame:
-    """Add ``out_col``: the max of ``value_col`` over earlier rows (by ``order_col``) of the group."""
-    w = Window.orderBy(order_col) if group_col is None else Window.partitionBy(group_col).orderBy(order_col)
-    return table.withColumn(out_col, F.max(value_col).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+def arrival_ranges(df: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, ranges: int | None = None) -> DataFrame:
+    """Add ``_range``: rising numbers of ranges of similar row count that follow ``order``.
+
+    A burst of records with one timestamp is cut too, by the later columns of
+    ``order``.  ``ranges`` defaults to the session's shuffle partitions, of
+    which adaptive execution joins small neighbours.  Rows are written to the
+    work folder before and after the cut: the first time so that sampling for
+    the bounds does not compute ``df`` again, the second so that every reader
+    sees the same numbers.
+    """
+    spark, work = df.sparkSession, new_work_dir(df.sparkSession, "arrival-ranges")
+    df.write.parquet(f"{work}/rows")
+    rows = spark.read.schema(df.schema).parquet(f"{work}/rows")
+    cut = rows.repartitionByRange(*([ranges] if ranges else []), *order).withColumn("_range", F.spark_partition_id())
+    cut.write.parquet(f"{work}/cut")
+    return spark.read.schema(cut.schema).parquet(f"{work}/cut")
 
 
 def prior_max(
     df: DataFrame,
     value_col: str,
-    order: Sequence[str] = ("timestamp", "partition", "offset"),
-    chunk_seconds: int = CHUNK_SECONDS,
-    chunks_per_block: int = 1440,
+    order: Sequence[str] = ARRIVAL_ORDER,
     out_col: str = "prior_max",
+    ranges: int | None = None,
 ) -> DataFrame:
-    """Add ``out_col``: the greatest ``value_col`` over all rows strictly before each row.
-
-    Rows are ordered by ``order``, whose first column is a timestamp used to
-    cut the order into chunks (``chunk_seconds`` each) and chunks into blocks
-    (``chunks_per_block`` chunks, a day by default).  Three levels, none
-    seeing more than its share: a window inside each chunk over its rows,
-    a window inside each block over its chunk maxima, and one small window
-    over the block maxima (one row per day of data).  Null before the first row.
+    """Add ``out_col``: the greatest ``value_col`` over all rows strictly before each row by ``order``.
+
+    Null before the first row.  Pass only the columns that are needed: the
+    rows are written on the way (see ``arrival_ranges``).
     """
-    first = order[0]
-    step = chunk_seconds * MICROS_PER_SECOND
-    chunked = df.withColumn("_chunk", floor_div(F.unix_micros(F.col(first)), step)).withColumn(
-        "_block", floor_div(F.col("_chunk"), chunks_per_block)
-    )
-    chunk_max = chunked.groupBy("_block", "_chunk").agg(F.max(value_col).alias("_chunk_max"))
-    block_max = chunk_max.groupBy("_block").agg(F.max("_chunk_max").alias("_block_max"))
-    before_block = _prior_over(block_max, "_block", "_block_max", None, "_before_block").select(
-        "_block", "_before_block"
-    )
-    before_chunk = (
-        _prior_over(chunk_max, "_chunk", "_chunk_max", "_block", "_in_block")
-        .join(before_block, "_block", "left")
-        .select("_chunk", F.greatest("_in_block", "_before_block").alias("_before_chunk"))
+    cut = arrival_ranges(df, order, ranges)
+    earlier = (Window.unboundedPreceding, -1)
+    # one row per range, so a single window over them stays small at any size of the feed
+    before = (
+        cut.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
+        .select("_range", F.max("_range_max").over(Window.orderBy("_range").rowsBetween(*earlier)).alias("_before_range"))
     )
-    inside = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(*earlier)
     return (
-        chunked.withColumn("_inside", F.max(value_col).over(inside))
-        .join(before_chunk, "_chunk", "left")
-        .withColumn(out_col, F.greatest("_inside", "_before_chunk"))
-        .drop("_chunk", "_block", "_inside", "_before_chunk")
+        cut.withColumn("_inside", F.max(value_col).over(inside))
+        .join(before, "_range")
+        .withColumn(out_col, F.greatest("_inside", "_before_range"))
+        .drop("_range", "_inside", "_before_range")
     )
 
 
@@ -78,7 +77,7 @@ def late_trade_audit(trades: DataFrame, delay_seconds: int = 120, width_seconds:
     (greatest earlier event time minus ``delay_seconds``).
     """
     kept = trades.where(F.col("ticker").isNotNull() & F.col("event_time").isNotNull())
-    watermarked = prior_max(kept, "event_time", out_col="_max_before")
+    watermarked = prior_max(kept.select("ticker", "event_time", *ARRIVAL_ORDER), "event_time", out_col="_max_before")
     width = width_seconds * MICROS_PER_SECOND
     ev = F.unix_micros("event_time")
     window_end = ev - F.pmod(ev, F.lit(width)) + width
@@ -98,7 +97,7 @@ def late_trade_audit(trades: DataFrame, delay_seconds: int = 120, width_seconds:
 def late_news_audit(news: DataFrame, delay_seconds: int = 1200) -> DataFrame:
     """Per source: records, and those published before the watermark at their arrival."""
     kept = news.where(F.col("news_time").isNotNull())
-    watermarked = prior_max(kept, "news_time", out_col="_max_before")
+    watermarked = prior_max(kept.select("source", "news_time", *ARRIVAL_ORDER), "news_time", out_col="_max_before")
     mark = F.unix_micros("_max_before") - delay_seconds * MICROS_PER_SECOND
     late = F.unix_micros("news_time") < mark
     return watermarked.groupBy("source").agg(
