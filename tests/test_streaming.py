@@ -190,6 +190,9 @@ def test_published_topic_round_trips(spark, sf001):
     assert back.where(F.col("key").cast("string") != F.col("ticker")).count() == 0
     cols = ["ticker", "headline", "summary", "source", "url", "published_at", "received_at"]
     assert back.select(cols).exceptAll(articles.select(cols)).count() == 0
+    published = back.count()
+    assert vendor.news_poll_ingest(spark, sf001, topic_path=folder).count() == published
+    assert spark.read.parquet(folder).count() == published  # the second run found every URL published
 
 
 def test_news_poll_stream_publishes_each_url_once(spark):
