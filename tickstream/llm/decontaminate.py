@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm.words import hash_words, lower_ascii, mix, row_blocks, text_bytes, word_starts
+from tickstream.llm.words import hash_words, mix, row_blocks, text_bytes, word_starts
 from tickstream.session import new_work_dir
 
 #: Places of a window that count: eight words in a row, or spread over 11, 12 and 15.
@@ -37,12 +37,17 @@ _RUN = "run long, doc_id long, first int, words array<long>, seeds array<long>,
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _caseless(text: bytes | None) -> bytes:
+    """UTF-8 text without regard to capitals in any script ("ß" as "ss"); bytes that are no UTF-8 stay."""
+    return (text or b"").decode(errors="surrogateescape").casefold().encode(errors="surrogateescape")
+
+
 def _hashed(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Word hashes of a batch in blocks: first and last row, hashes, index of each row's first word."""
-    data, offsets = text_bytes(batch.column(1))
-    for first, last in row_blocks(offsets):
-        part = lower_ascii(data[offsets[first] : offsets[last]])
-        starts, bounds = word_starts(part, offsets[first : last + 1] - offsets[first])
+    texts = batch.column(1).cast(pa.large_binary())
+    for first, last in row_blocks(text_bytes(texts)[1]):
+        part, offsets = text_bytes(pa.array([_caseless(text.as_py()) for text in texts.slice(first, last - first)], pa.large_binary()))
+        starts, bounds = word_starts(part, offsets)
         yield first, last, hash_words(part, starts), bounds
 
 
@@ -162,9 +167,9 @@ def benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFram
 
     ``place`` is the first word of the passage's surroundings in the text and
     ``equal`` the most equal words in a row of ``OVERLAP`` places.  Whole texts
-    are searched, with A-Z lower-cased and split at white space.  Items with
-    the same words count as the smallest of them; items of fewer than
-    ``LEAST_WORDS`` words, and null and empty texts, match nothing.
+    are searched, split at white space and without regard to capitals in any
+    script.  Items with the same words count as the smallest of them; items of
+    fewer than ``LEAST_WORDS`` words, and null and empty texts, match nothing.
     """
     work = new_work_dir(spark, "decontaminate")
     _benchmark_items(benchmark).write.parquet(f"{work}/items")
