@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 from tickstream.llm.words import hash_words, mix, row_blocks, text_bytes, word_starts
 from tickstream.session import new_work_dir
 
-#: Places of a window that count: eight words in a row, or spread over 11, 12 and 15.
-MASKS = ("11111111", "11011011011", "111001011011", "101010101010101")
-
-#: Benchmark items of fewer words than the first mask are sought whole, down to this many.
-LEAST_WORDS = 5
-
 #: A hit is real if this many places in a row have at least this share of equal words.
 OVERLAP, EQUAL = 12, 0.8
 
+#: Places of a window that count.  Whichever two of ``OVERLAP`` words in a row are exchanged, one of the masks still fits between them.
+MASKS = ("111111", "111000111", "111000000111")
+
+#: The same for benchmark items of fewer than ``OVERLAP`` words: two of 10 or 11 may be exchanged, one of 8 or 9.
+SHORT_MASKS = ("11111", "110111", "11001011")
+
+#: Benchmark items of fewer words than the first number are sought whole, down to the second.
+WHOLE_WORDS, LEAST_WORDS = 8, 5
+
 #: Bits of the filter that spares texts without any benchmark seed the join; its size is fixed.
 FILTER_BITS = 24
 
@@ -63,6 +66,13 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
+def _masks(words: int) -> tuple[str, ...]:
+    """The masks for a benchmark item of so many words."""
+    if words >= OVERLAP:
+        return MASKS
+    return SHORT_MASKS if words >= WHOLE_WORDS else ("1" * words,)
+
+
 def _bits(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The two bits that a seed sets in the filter."""
     low = np.uint64((1 << FILTER_BITS) - 1)
@@ -87,7 +97,7 @@ def _item_seeds(items: DataFrame) -> DataFrame:
         for batch in batches:
             for item, words in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 own = words.values.to_numpy().view(np.uint64)
-                for mask in MASKS if len(own) >= len(MASKS[0]) else ("1" * len(own),):
+                for mask in _masks(len(own)):
                     seeds = _seeds(own, mask)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(seeds.view(np.int64)), pa.array([item] * len(seeds), pa.int64()), pa.array(np.arange(len(seeds), dtype=np.int32))],
@@ -176,8 +186,9 @@ def benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     items = spark.read.schema(_ITEM).parquet(f"{work}/items")
     _item_seeds(items).write.parquet(f"{work}/seeds")
     seeds = spark.read.schema(_SEED).parquet(f"{work}/seeds")
-    short = [n for (n,) in items.select(F.size("words")).where(F.size("words") < len(MASKS[0])).distinct().collect()]
-    _runs(docs, _seed_filter(seeds), (*MASKS, *("1" * n for n in short))).write.parquet(f"{work}/runs")
+    short = [n for (n,) in items.select(F.size("words")).where(F.size("words") < OVERLAP).distinct().collect()]
+    masks = tuple(dict.fromkeys([*MASKS, *(mask for n in short for mask in _masks(n))]))
+    _runs(docs, _seed_filter(seeds), masks).write.parquet(f"{work}/runs")
     runs = spark.read.schema(_RUN).parquet(f"{work}/runs")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
