@@ -8,6 +8,7 @@ columns; the last returns the packed pieces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstream.llm import jobs
 from tickstream.llm.decontaminate import benchmark_overlaps
@@ -17,31 +18,58 @@ from tickstream.llm.quality import score_quality
 from tickstream.session import new_work_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``, which are the fewer."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number ``_row`` for each row, as ids may be repeated or null."""
+    path = f"{new_work_dir(spark, 'numbered')}/rows"
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The texts, with the row numbers as their ids."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents but for the rows whose numbers are the ``doc_id`` in ``dropped``, which are the fewer."""
+    numbers = dropped.select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(numbers, "_row", "left_anti").drop("_row")
+
+
+def _surplus(rows: DataFrame, groups: DataFrame, group: str, first: F.Column) -> DataFrame:
+    """All rows of each group but one: the one whose number ``first`` takes."""
+    members = groups.select(F.col("doc_id").alias("_row"), F.col(group).alias("_group"))
+    stay = members.join(rows.select("_row", "doc_id"), "_row").groupBy("_group").agg(first.alias("_row")).select("_row")
+    return members.join(stay, "_row", "left_anti").select(F.col("_row").alias("doc_id"))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
-    labels = spark.read.parquet(f"{root}/labels.parquet")
-    return _without(docs, score_quality(spark, docs, labels).where(f"score < {jobs.SCORE_CUT}"))
+    rows = _numbered(spark, docs)
+    labels = rows.select("_row", "doc_id").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
+    labels = labels.select(F.col("_row").alias("doc_id"), "quality")
+    return _without(rows, score_quality(spark, _texts(rows), labels).where(f"score < {jobs.SCORE_CUT}"))
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose text another one repeats."""
-    folder = new_work_dir(spark, "digest-index")
-    return _without(docs, add_documents(spark, open_index(spark, f"text_digests_{folder[-12:]}", folder), docs).where("not kept"))
+    """Drop documents whose text another one repeats; the largest id stays."""
+    rows, folder = _numbered(spark, docs), new_work_dir(spark, "digest-index")
+    groups = add_documents(spark, open_index(spark, f"text_digests_{folder[-12:]}", folder), _texts(rows)).where("group_size > 1")
+    return _without(rows, _surplus(rows, groups, "keep_id", F.max(F.struct("doc_id", "_row"))["_row"]))
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group with 80 percent of their five-word shingles in common."""
-    return _without(docs, near_duplicates(spark, docs, words=5, percent=80).where("not kept"))
+    """Keep one document, that of the smallest id, of each group with 80 percent of their five-word shingles in common."""
+    rows = _numbered(spark, docs)
+    groups = near_duplicates(spark, _texts(rows), words=5, percent=80)
+    return _without(rows, _surplus(rows, groups, "component_id", F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))["_row"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
-    return _without(docs, benchmark_overlaps(spark, docs, spark.read.parquet(f"{root}/benchmark.parquet")))
+    rows = _numbered(spark, docs)
+    return _without(rows, benchmark_overlaps(spark, _texts(rows), spark.read.parquet(f"{root}/benchmark.parquet")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
