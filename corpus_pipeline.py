@@ -45,10 +45,12 @@ def _surplus(rows: DataFrame, groups: DataFrame, group: str, first: F.Column) ->
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the quality model rejects."""
+    """Drop documents that the quality model rejects; all stay if none has a label that it could learn from."""
     rows = _numbered(spark, docs)
     labels = rows.select("_row", "doc_id").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
-    labels = labels.select(F.col("_row").alias("doc_id"), "quality")
+    labels = labels.where("quality is not null").select(F.col("_row").alias("doc_id"), "quality")
+    if labels.isEmpty():
+        return rows.drop("_row")
     return _without(rows, score_quality(spark, _texts(rows), labels).where(f"score < {jobs.SCORE_CUT}"))
 
 
