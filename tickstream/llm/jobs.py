@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickstream.llm import personal_data, secrets, spans
 from tickstream.llm.decontaminate import benchmark_overlaps
 from tickstream.llm.digest_index import add_documents, open_index
+from tickstream.llm.languages import identify_languages, learn_languages
 from tickstream.llm.near_dedup import near_duplicates
 from tickstream.llm.packing import pack_pieces, token_pieces
 from tickstream.llm.quality import score_quality
@@ -103,3 +104,10 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold passages of benchmark items, also with words exchanged."""
     return benchmark_overlaps(spark, _read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, learnt from two thirds of the documents; the rest is held out."""
+    docs = _read(spark, root, "documents")
+    found = identify_languages(docs, *learn_languages(docs.where(_fold(3) != 1)))
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
