@@ -5,17 +5,17 @@ candidates; the low bits of the minima, packed into a few integers, estimate
 their similarity by counting bits; what passes is confirmed on the full
 shingle sets.  Texts with equal sets count as one text throughout.
 
-A group of similar texts is not compared pair by pair.  The members of a band
-bucket first meet two of its texts only; members found to hang together are
-then one component, and only pairs across components are still compared.
-Every link that can join two components is thus looked at.
+A group of similar texts is not compared pair by pair.  Each text first meets
+one text only, the smallest that shares a band with it; texts found to hang together
+are then one component.  Only pairs across components are still compared, so
+every link that can join two components is looked at.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -29,8 +29,8 @@ from tickstream.session import new_work_dir
 
 #: Minima that form one band.
 BAND_ROWS = 6
-#: Hashes in the packed signature, and the low bits kept of each.
-PACKED_HASHES, PACKED_BITS = 1024, 2
+#: Hashes in the packed signature, those of them for a first look, and the low bits kept of each.
+PACKED_HASHES, FIRST_HASHES, PACKED_BITS = 4096, 1024, 2
 #: Chance that two texts just at the threshold share no band.
 MISS = 1e-5
 #: Standard deviations below the threshold at which an estimate still counts as a candidate.
@@ -107,20 +107,26 @@ def packed_minima(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(sign, _PACKED)
 
 
+def _most_differences(hashes: int, percent: int) -> int:
+    """Of ``hashes`` minima, how many may differ in their low bits at this similarity, chance agreement included."""
+    chance = 2.0**-PACKED_BITS
+    agree = percent / 100 * (1 - chance) + chance
+    return math.ceil(hashes * (1 - agree) + SLACK * math.sqrt(hashes * agree * (1 - agree)))
+
+
 def _may_link(percent: int) -> F.Column:
     """Whether the packed signatures ``p`` and ``q`` and the set sizes ``n`` and ``m`` allow the similarity."""
     groups = PACKED_HASHES // 64
-    differ = None
-    for g in range(groups):
-        bits = None
-        for b in range(PACKED_BITS):
-            one = F.col("p")[b * groups + g].bitwiseXOR(F.col("q")[b * groups + g])
-            bits = one if bits is None else bits.bitwiseOR(one)
-        differ = F.bit_count(bits) if differ is None else differ + F.bit_count(bits)
-    chance = 2.0**-PACKED_BITS
-    agree = percent / 100 * (1 - chance) + chance
-    most = PACKED_HASHES * (1 - agree) + SLACK * math.sqrt(PACKED_HASHES * agree * (1 - agree))
-    return (differ <= math.ceil(most)) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
+
+    def differ(group: F.Column | int) -> F.Column:
+        bits = [F.col("p")[group + b * groups].bitwiseXOR(F.col("q")[group + b * groups]) for b in range(PACKED_BITS)]
+        return F.bit_count(reduce(F.Column.bitwiseOR, bits))
+
+    # the first hashes settle most pairs in compiled code
+    first = reduce(F.Column.__add__, map(differ, range(FIRST_HASHES // 64)))
+    every = F.aggregate(F.sequence(F.lit(0), F.lit(groups - 1)), F.lit(0), lambda total, group: total + differ(group))
+    sizes = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    return sizes & (first <= _most_differences(FIRST_HASHES, percent)) & (every <= _most_differences(PACKED_HASHES, percent))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -170,31 +176,25 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
         "nodes",
     )
     spread = nodes.select("node", F.explode("bands").alias("band"))
-    shared = (
-        spread.groupBy("band")
-        .agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min_by("node", F.xxhash64("node", "band")).alias("other"))
-        .where("low < high").drop("high")
-    )
+    shared = spread.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").drop("high")
     members = stored(spread.join(shared, "band"), "members")
-    # only texts that share a bucket are looked at closely
-    sharing = members.select(F.col("node").alias("doc_id")).distinct()
+    # stored, so that its size is known: only texts that share a bucket are looked at closely
+    first = stored(members.groupBy("node").agg(F.min("low").alias("low")), "first")
+    sharing = first.select(F.col("node").alias("doc_id"))
     texts = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(sharing, "doc_id", "left_semi"), "texts")
-    packs = stored(packed_minima(texts, words), "packed")
-    ours = packs.select(F.col("node").alias("a"), "n", "p")
-    theirs = packs.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("p").alias("q"))
 
-    # every member of a bucket meets its smallest text and one other
-    hubs = members.select(F.col("node").alias("a"), F.explode(F.array("low", "other")).alias("b")).where("a <> b")
-    hubs = hubs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    near = hubs.join(ours, "a").join(theirs, "b").where(_may_link(percent)).select("a", "b")
-    links = stored(_confirmed(near, texts, words, percent), "links")
-    groups = stored(connected_components(spark, links, f"{work}/first"), "groups")
+    met = first.where("low < node").select(F.col("node").alias("a"), F.col("low").alias("b"))
+    links = stored(_confirmed(met, texts, words, percent), "links")
+    groups = stored(connected_components(spark, links, f"{work}/first-groups"), "groups")
 
     # what is left to compare: pairs of one bucket in different groups
     placed = members.select("band", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
-    mixed = stored(placed.join(largest.where("parts > 1"), "band").join(packs, "node").join(nodes.drop("set_key"), "node"), "mixed")
+    mixed = stored(placed.join(largest.where("parts > 1"), "band"), "mixed")
+    left = stored(mixed.select(F.col("node").alias("doc_id")).distinct(), "left")
+    looks = stored(packed_minima(texts.join(left, "doc_id", "left_semi"), words), "packed").join(nodes.drop("set_key"), "node")
+    mixed = mixed.join(looks, "node")
     small = mixed.where("component <> main").select("band", F.col("node").alias("a"), F.col("component").alias("c"), "n", "p", "bands")
     every = mixed.select(
         "band", F.col("node").alias("b"), F.col("component").alias("d"), "main", F.col("n").alias("m"), F.col("p").alias("q"),
@@ -204,13 +204,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     # a pair that shares several buckets is met in one of them only
     once = F.col("band") == F.array_min(F.array_intersect("bands", "others"))
     rest = small.join(every, "band").where(across & _may_link(percent) & once)
-    rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(hubs, ["a", "b"], "left_anti")
-    more = stored(_confirmed(rest, texts, words, percent), "more-links")
+    rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    more = stored(_confirmed(stored(rest, "rest"), texts, words, percent), "more-links")
     stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    final = connected_components(spark, stars.unionByName(more), f"{work}/second")
+    final = connected_components(spark, stars.unionByName(more), f"{work}/groups-of-groups")
 
     classes = nodes.select("set_key", "node").join(final, "node", "left")
     classes = classes.select("set_key", F.coalesce("component", "node").alias("component_id"))
     grouped = signed.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return grouped.select("doc_id", "n_shingles", alone.alias("component_id")).withColumn("kept", F.expr("doc_id = component_id"))
+    return grouped.select("doc_id", "n_shingles", alone.alias("component_id")).withColumn("kept", F.expr("doc_id <=> component_id"))

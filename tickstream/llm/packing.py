@@ -140,7 +140,8 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int, open_bins
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Training sequences of whole documents: one row per piece with its ``ids``, ``sequence_id`` and ``offset``."""
     path = f"{new_work_dir(spark, 'packing')}/tokens"
-    pieces = token_pieces(docs, tokenizer, capacity, end_id)
+    # ids may be null or repeated, so the token lists are found again by a number
+    pieces = token_pieces(docs, tokenizer, capacity, end_id).withColumn("number", F.monotonically_increasing_id())
     pieces.write.parquet(path)
     pieces = spark.read.schema(pieces.schema).parquet(path)
-    return pack_pieces(spark, pieces.drop("ids"), capacity).join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
+    return pack_pieces(spark, pieces.drop("ids"), capacity).join(pieces.select("number", "ids"), "number").drop("number")

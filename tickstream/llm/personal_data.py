@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickstream.llm.crf import ChainModel, train
 from tickstream.llm.spans import SPANS
+from tickstream.llm.sampling import few_rows
 from tickstream.llm.words import row_blocks, text_bytes, word_starts
 
 #: Kinds in the order in which spans that start together are listed.
@@ -151,7 +152,7 @@ def tagged_words(docs: DataFrame, texts: int = TAGGED_TEXTS) -> DataFrame:
                     ["shapes", "tags"],
                 )
 
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
+    chosen = few_rows(docs.select("doc_id"), "doc_id", texts)
     rows = docs.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id", "left_semi")
     return rows.mapInArrow(tag, "shapes array<bigint>, tags array<bigint>")
 

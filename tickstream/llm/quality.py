@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm.gam import train
+from tickstream.llm.sampling import few_rows
 from tickstream.llm.words import hash_words, row_blocks, text_bytes, word_starts
 from tickstream.session import new_work_dir
 
@@ -66,7 +67,7 @@ def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, sampl
     text_measures(docs).write.parquet(path)
     measured = spark.read.schema("doc_id long, measures array<double>").parquet(path)
     known = measured.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-    taken = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("measures", "quality").toPandas()
+    taken = few_rows(known, "doc_id", sample).select("measures", "quality").toPandas()
     features = np.stack(taken["measures"].to_list()) if len(taken) else np.empty((0, len(MEASURES)))
     model = train(features, taken["quality"].to_numpy(float))
 

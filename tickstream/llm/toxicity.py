@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.llm.sampling import few_rows
 from tickstream.llm.words import hash_words, lower_ascii, row_blocks, text_bytes, word_starts
 from tickstream.session import new_work_dir
 
@@ -26,6 +27,8 @@ TOXIC_ROWS, UNLABELLED_ROWS = 6_000, 12_000
 #: Marks are word hashes of this many bits, of whole words and of their first bytes.
 MARK_BITS = 22
 PREFIXES = (None, 5, 7)
+#: Toxic texts that must have a mark for it to count.
+LEAST_TOXIC = 3
 
 #: A-Z to lower case, ASCII punctuation to spaces.
 _PLAIN = lower_ascii(np.arange(256, dtype=np.uint8))
@@ -48,19 +51,50 @@ def _per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, lis
             yield batch.column(0).slice(first, last - first), [marks[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
-def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 600, rate: float = 0.1, decay: float = 3e-5) -> tuple[np.ndarray, float]:
-    """Weights of the marks and a constant, by the non-negative risk with the logistic loss.
+def _mark_counts(rows: DataFrame, toxic: list[np.ndarray]) -> tuple[np.ndarray, int]:
+    """In how many of all texts each mark occurs, for marks that several ``toxic`` ones have, and the number of texts."""
+    asked = np.flatnonzero(np.bincount(np.concatenate(toxic), minlength=1 << MARK_BITS) >= LEAST_TOXIC)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(1 << MARK_BITS, -1, np.int32)
+        place[asked] = np.arange(len(asked))
+        found, texts_seen = np.zeros(len(asked) + 1, np.int64), 0
+        for _, texts in _per_text(batches):
+            for text in texts:
+                own = np.unique(place[text.ravel()])
+                found[own[own >= 0]] += 1
+            texts_seen += len(texts)
+        found[-1] = texts_seen
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(asked, -1)), pa.array(found)], ["mark", "texts"])
+
+    # each task counts its own texts, so a mark has one row from each
+    totals = rows.mapInArrow(count, "mark long, texts long").groupBy("mark").agg(F.sum("texts").alias("texts")).toArrow().to_pydict()
+    counts = dict(zip(totals["mark"], totals["texts"], strict=True))
+    common = np.zeros(1 << MARK_BITS)
+    common[asked] = [counts.get(mark, 0) for mark in asked.tolist()]
+    return common, max(1, counts.get(-1, 0))
+
+
+def suspect_marks(toxic: list[np.ndarray], common: np.ndarray, texts: int) -> np.ndarray:
+    """Marks that toxic texts have more often than chance explains; others could only add noise to long texts.
+
+    ``common`` says how many of all ``texts`` have each mark.
+    """
+    seen = np.bincount(np.concatenate(toxic), minlength=1 << MARK_BITS)
+    excess = (seen / len(toxic) - common / texts) / np.sqrt((common + 1) / texts / len(toxic))
+    return np.flatnonzero((excess > 4) & (seen >= LEAST_TOXIC))
+
+
+def train(
+    toxic: list[np.ndarray], unlabelled: list[np.ndarray], useful: np.ndarray, prior: float, steps: int = 600, rate: float = 0.1, decay: float = 3e-5
+) -> tuple[np.ndarray, float]:
+    """Weights of the ``useful`` marks and a constant, by the non-negative risk with the logistic loss.
 
     Each text is the sorted set of its marks; ``prior`` is the toxic share of unlabelled text.
     """
     weights = np.zeros(1 << MARK_BITS, np.float32)
     if not toxic or not unlabelled:
         return weights, float(np.log(prior / (1 - prior)))
-    seen = np.bincount(np.concatenate(toxic), minlength=1 << MARK_BITS) / len(toxic)
-    common = np.bincount(np.concatenate(unlabelled), minlength=1 << MARK_BITS) / len(unlabelled)
-    # marks that toxic texts have more often than chance explains; others could only add noise to long texts
-    excess = (seen - common) / np.sqrt((common + 1 / len(unlabelled)) / len(toxic))
-    useful = np.flatnonzero((excess > 4) & (seen * len(toxic) >= 3))
     place = np.full(1 << MARK_BITS, -1)
     place[useful] = np.arange(len(useful))
     texts = [place[t] for t in toxic + unlabelled]
@@ -109,11 +143,13 @@ def score_toxicity(
             yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.list_(pa.int32()))], ["doc_id", "marks"])
 
     def examples(chosen: DataFrame, count: int) -> list[np.ndarray]:
-        ids = chosen.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+        ids = few_rows(chosen.select("doc_id"), "doc_id", count)
         taken = rows.join(ids, "doc_id", "left_semi").mapInArrow(gather, "doc_id long, marks array<int>").select("marks").toArrow()
         return [text.values.to_numpy() for text in taken.column(0)]
 
-    weights, constant = train(examples(known.where("toxic = 1"), toxic_rows), examples(rows, unlabelled_rows), prior)
+    toxic = examples(known.where("toxic = 1"), toxic_rows)
+    useful = suspect_marks(toxic, *_mark_counts(rows, toxic)) if toxic else np.empty(0, np.int64)
+    weights, constant = train(toxic, examples(rows, unlabelled_rows), useful, prior)
     used = np.flatnonzero(weights)
     values = weights[used]
 
