@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from tickstream import schemas
 from tickstream.functions.time import epoch_ms_to_time, epoch_s_to_time
@@ -23,19 +23,31 @@ NEWS_FIELDS = tuple(f.name for f in schemas.NEWS_VALUE.fields)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _only_object(value: Column, fields: StructType) -> Column:
-    """``value`` parsed as one JSON object, in an array; the array holds null for anything else.
+def only_value(value: Column, kind: DataType) -> Column:
+    """``value`` parsed as one JSON value of ``kind`` and nothing else, in an array of one; null for anything else.
 
-    Parsed between brackets, text after the object is malformed or a second element.
+    Parsed in a list with an empty element after it: text behind the value then
+    ends the list early, spoils it or adds an element.
     """
-    listed = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), ArrayType(fields), _STRICT)
-    return F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, found[0]))
+    after = "[]" if isinstance(kind, ArrayType) else "{}"
+    listed = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit(f",{after}]")), ArrayType(kind), _STRICT)
+    return F.transform(F.array(listed), lambda found: F.when(F.size(found) == 2, found[0]))
+
+
+def checked_texts(fields: StructType) -> StructType:
+    """``fields`` with variants for texts: a variant knows whether the JSON had a string there."""
+    return StructType([StructField(f.name, VariantType()) if isinstance(f.dataType, StringType) else f for f in fields])
+
+
+def text_field(variant: Column) -> Column:
+    """The text in a field of ``checked_texts``; null if the JSON had no string there."""
+    return F.when(F.schema_of_variant(variant) == "STRING", F.try_variant_get(variant, "$", "string"))
 
 
 def is_json_object(value: Column) -> Column:
     """Whether ``value`` is one JSON object and nothing else; false for null."""
     fields = StructType([StructField("ticker", VariantType())])
-    return F.coalesce(_only_object(value, fields)[0].isNotNull(), F.lit(False))
+    return F.coalesce(only_value(value, fields)[0].isNotNull(), F.lit(False))
 
 
 def decode_value(records: DataFrame, value_schema, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -49,16 +61,12 @@ def decode_value(records: DataFrame, value_schema, keep: tuple[str, ...] = ("par
     A null value unpacks to a row of nulls.  Text fields are parsed as
     variants, which know whether the JSON had a string there.
     """
-    texts = {f.name for f in value_schema if isinstance(f.dataType, StringType)}
-    fields = StructType([StructField(f.name, VariantType()) if f.name in texts else f for f in value_schema])
-    flat = records.select(*keep, F.inline(_only_object(F.col("value"), fields)))
+    flat = records.select(*keep, F.inline(only_value(F.col("value"), checked_texts(value_schema))))
 
-    def field(name: str) -> Column:
-        if name not in texts:
-            return F.col(name)
-        return F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string")).alias(name)
+    def field(f: StructField) -> Column:
+        return text_field(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
 
-    return flat.select(*keep, *(field(f.name) for f in value_schema))
+    return flat.select(*keep, *map(field, value_schema))
 
 
 def decode_trade_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
