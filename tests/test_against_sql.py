@@ -13,6 +13,8 @@ from tickstream.plans import (
     alerts,
     bar_sql,
     bars,
+    board,
+    board_sql,
     feed_sql,
     feeds,
     sentiment,
@@ -23,6 +25,8 @@ from tickstream.plans import (
 )
 
 CASES = [
+    (board.news_price_impact, board_sql.PRICE_IMPACT_SQL, ()),
+    (board.ticker_day_board, board_sql.DAY_BOARD_SQL, ()),
     (feeds.decode_trade_records_job, feed_sql.DECODED_TRADES_SQL, ()),
     (feeds.decode_news_records_job, feed_sql.DECODED_NEWS_SQL, ()),
     (feeds.filter_basket, feed_sql.BASKET_TRADES_SQL, ()),

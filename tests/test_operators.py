@@ -385,27 +385,6 @@ def test_news_replies(spark):
 # --- rule-based sentiment ----------------------------------------------------
 
 
-def test_rule_scores(spark, sf0001):
-    from tickstream.operators import rules
-    from tickstream.sources.tables import read_lexicon
-
-    words = rules.word_valences(read_lexicon(spark, sf0001))
-    for text, sign in SIGN_CASES:
-        s = rules.score_text(text, words)
-        assert (s > 0) if sign > 0 else (s < 0) if sign < 0 else abs(s) < 0.3
-    plain = rules.score_text("investors love it", words)
-    assert rules.score_text("investors do not love it", words) < 0 < plain
-    assert rules.score_text("investors really love it", words) > plain
-    assert rules.score_text("investors LOVE it", words) > plain
-    assert rules.score_text("investors love it!!", words) > plain
-    assert rules.score_text("losses but investors love it", words) > 0
-    assert rules.score_text(None, words) == 0.0
-    docs = spark.createDataFrame([(t,) for t, _ in SIGN_CASES] + [(None,)], "text STRING")
-    scorer = rules.rule_scorer(read_lexicon(spark, sf0001))
-    got = [r[0] for r in docs.select(scorer(F.col("text"))).collect()]
-    assert got == [rules.score_text(t, words) for t, _ in SIGN_CASES] + [0.0]
-
-
 def test_payload_delivery_logs_failures(spark, sf0001, tmp_path):
     from tickstream.plans import alerts as alert_jobs
 

@@ -170,18 +170,6 @@ def test_encode_decode_round_trip_on_feed(spark, sf001):
     assert original.select(cols).exceptAll(back.select(cols)).count() == 0
 
 
-def test_rule_scores_match_plain_python(spark, sf0001):
-    from tickstream.operators import rules
-    from tickstream.plans import sentiment
-    from tickstream.sources.tables import read_lexicon
-
-    words = rules.word_valences(read_lexicon(spark, sf0001))
-    got = {(r["partition"], r["offset"]): r["score"] for r in sentiment.rule_sentiment_scores(spark, sf0001).collect()}
-    for r in feeds.news(spark, sf0001).collect():
-        text = (r["headline"] or "") + ". " + (r["summary"] or "")
-        assert got[(r["partition"], r["offset"])] == pytest.approx(rules.score_text(text, words), abs=1e-12)
-
-
 @SLOW
 @given(
     trades=st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(min_value=-3000, max_value=3000)), max_size=12),

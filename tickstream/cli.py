@@ -114,20 +114,12 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
     elif args.command == "sentiment":
         words = spark.read.schema(schemas.LEXICON).parquet(args.lexicon)
         text = article_text("headline", "summary")
-        if args.scorer == "rules":
-            score = rules.rule_scorer(words)
+        terms, carry = rules.terms_of_lexicon(words), ["ticker", "headline", "published_at"]
+        score, listed = (rules.rule_scores, terms) if args.scorer == "rules" else (sentiment.lexicon_scores, words)
 
-            def scored(batch: DataFrame) -> DataFrame:
-                return batch.select("ticker", "headline", score(text).alias("sentiment_score"), "published_at")
-
-        else:
-
-            def scored(batch: DataFrame) -> DataFrame:
-                out = sentiment.lexicon_scores(
-                    batch, words, text, ["partition", "offset"], "sentiment_score",
-                    carry=["ticker", "headline", "published_at"],
-                )
-                return out.select("ticker", "headline", "sentiment_score", "published_at")
+        def scored(batch: DataFrame) -> DataFrame:
+            out = score(batch, listed, text, ["partition", "offset"], "sentiment_score", carry=carry)
+            return out.select("ticker", "headline", "sentiment_score", "published_at")
 
         stream = decode_news_records(_source(spark, args, "news"))
         query = jobs.start_append(stream, args.scored, args.checkpoint, trigger, transform=scored)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream import schemas
 from tickstream.functions.text import article_text
 from tickstream.functions.time import utc_date
 from tickstream.operators import dedup, rules, sentiment
 from tickstream.plans.feeds import news
-from tickstream.sources.tables import read_lexicon
+from tickstream.sources.decode import decode_news_records
+from tickstream.sources.tables import read_feed, read_lexicon, read_table
 
 
 def sentiment_lexicon_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +47,14 @@ def ticker_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every news record's rule-based score (negation, intensifiers, capitals, "but", "!")."""
-    score = rules.rule_scorer(read_lexicon(spark, root))
-    return news(spark, root).select(
-        "partition", "offset", "ticker", score(article_text("headline", "summary")).alias("score")
-    )
+    terms = rules.terms_of_lexicon(read_lexicon(spark, root))
+    scored = rules.rule_scores(news(spark, root), terms, article_text("headline", "summary"), ["partition", "offset"], carry=["ticker"])
+    return scored.select("partition", "offset", "ticker", "score")
+
+
+def vader_sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every article of the wire topic scored by the same rules over the full list of sentiment terms."""
+    wire = decode_news_records(read_feed(spark, root, "news_wire"))
+    terms = read_table(spark, root, "sentiment_terms", schemas.SENTIMENT_TERMS)
+    scored = rules.rule_scores(wire, terms, article_text("headline", "summary"), ["partition", "offset"], carry=["ticker"])
+    return scored.select("partition", "offset", "ticker", "score")

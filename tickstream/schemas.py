@@ -152,6 +152,11 @@ WATCHLIST = StructType(
 
 LEXICON = StructType([StructField("word", StringType()), StructField("valence", DoubleType())])
 
+# The full sentiment list: words with a valence, intensifiers with a step, negations with a factor.
+SENTIMENT_TERMS = StructType(
+    [StructField("term", StringType()), StructField("kind", StringType()), StructField("weight", DoubleType())]
+)
+
 # Alert types written by the two detectors.
 NEWS_CORRELATED = "news_correlated"
 STATISTICAL_ANOMALY = "statistical_anomaly"
