@@ -108,7 +108,8 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
     elif args.command == "correlate":
         stream = jobs.news_alert_stream(_source(spark, args, "trades"), _source(spark, args, "news"))
         query = jobs.start_append(
-            stream, args.alerts, args.checkpoint, trigger, skip_empty=True, transform=with_alert_ids,
+            stream, args.alerts, args.checkpoint, trigger, skip_empty=True,
+            transform=lambda batch: with_alert_ids(batch, args.alerts, schemas.NEWS_CORRELATED),
             state_partitions=args.state_partitions,
         )
     elif args.command == "sentiment":

@@ -6,13 +6,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickstream import schemas
 from tickstream.operators import anomaly, bars, filters
 from tickstream.session import new_work_dir
-from tickstream.sinks.tables import batch_folder, write_batch
+from tickstream.sinks.tables import batch_folder, read_batches, write_batch
 from tickstream.plans.feeds import trades
 from tickstream.sources.tables import read_bars, read_watchlist
+from tickstream.streaming.jobs import append_anomalies
+
+#: An alert of the every-minute check, with the bar that it concerns.
+PERIODIC_ALERT = StructType([schemas.BAR["ticker"], schemas.BAR["window_start"], *schemas.ALERT.fields[1:]])
 
 # Default evaluation time of the anomaly check and window of the bar snapshot.
 DEFAULT_AS_OF = "2026-03-02T13:40:00"
@@ -128,6 +133,13 @@ def feed_anomaly_backfill(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def periodic_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """The check at every whole minute of the bar table's span, each bar alerting once."""
-    return anomaly.periodic_anomaly_alerts(read_bars(spark, root))
+def periodic_anomaly_alerts(spark: SparkSession, root: str, alerts_path: str | None = None) -> DataFrame:
+    """The check at every whole minute of the bar table's span, each bar alerting once.
+
+    The alerts are appended to the alert table at ``alerts_path``; bars that
+    an earlier run alerted there are left out.  Returns the anomaly alerts of all runs.
+    """
+    path = alerts_path or f"{new_work_dir(spark, 'periodic-anomalies')}/alerts"
+    append_anomalies(read_bars(spark, root), path)
+    found = read_batches(spark, path, PERIODIC_ALERT).where(F.col("writer") == schemas.STATISTICAL_ANOMALY)
+    return found.select(PERIODIC_ALERT.names)

@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tickstream.schemas import NEWS_CORRELATED, STATISTICAL_ANOMALY
+
+#: The writers of alerts, by the type of alert that they write.
+DETECTORS = (NEWS_CORRELATED, STATISTICAL_ANOMALY)
+
 BATCH_COL = "batch_id"
 WRITER_COL = "writer"
 
@@ -81,17 +86,18 @@ def read_table_rows(spark: SparkSession, path: str, schema: StructType) -> DataF
     return read_batches(spark, path, schema).drop(WRITER_COL, BATCH_COL)
 
 
-def with_alert_ids(alerts: DataFrame) -> DataFrame:
-    """Number the rows of one batch with ``alert_id``, above all batches written earlier.
+def with_alert_ids(alerts: DataFrame, path: str, detector: str) -> DataFrame:
+    """Number the rows of one batch of ``detector`` with ``alert_id``, above all alerts committed to the table at ``path``.
 
-    The milliseconds of the write lead the number; a row's place in the batch
-    follows.  The numbers rise but leave gaps.
+    Each detector has its own numbers, those with its remainder, so detectors
+    that write at the same time never give equal ones.  The numbers leave gaps.
     """
-    parts = 1024
+    parts, step = 1024, len(DETECTORS)
+    held = read_table_rows(alerts.sparkSession, path, StructType([StructField("alert_id", LongType())]))
+    first = ((held.agg(F.max("alert_id")).first()[0] or 0) // step + 1) * step + DETECTORS.index(detector)
     place = F.monotonically_increasing_id()  # the partition's number above 33 bits for the row in it
     part, row = F.shiftright(place, 33), place.bitwiseAND((1 << 33) - 1)
-    now = F.unix_millis(F.current_timestamp())
-    return alerts.coalesce(parts).withColumn("alert_id", F.shiftleft(now, 22) + row * parts + part)
+    return alerts.coalesce(parts).withColumn("alert_id", F.lit(first) + (row * parts + part) * step)
 
 
 def staging_overwrite(batch: DataFrame, path: str) -> DataFrame:

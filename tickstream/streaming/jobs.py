@@ -26,11 +26,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators import bars as bar_ops
 from tickstream.operators import correlate
+from tickstream.operators.anomaly import anomaly_alerts, latest_bar_zscores, periodic_anomaly_alerts
+from tickstream.schemas import STATISTICAL_ANOMALY
 from tickstream.sinks.notify import deliver
 from tickstream.sinks.tables import (
     batch_folder,
     is_committed,
     query_name,
+    read_batches,
     read_table_rows,
     with_alert_ids,
     write_batch,
@@ -236,14 +239,13 @@ def anomaly_tick(
     skipped.  The table may hold the alerts of other detectors too.  Returns
     the alerts written.
     """
-    from tickstream.operators.anomaly import anomaly_alerts, latest_bar_zscores
     spark = bars.sparkSession
     scored = latest_bar_zscores(bars, as_of, lookback_minutes).where("is_anomaly")
     found = anomaly_alerts(bars, as_of, lookback_minutes).join(
         scored.select("ticker", "window_start"), "ticker"
     )
     seen = read_table_rows(spark, alerts_path, scored.select("ticker", "window_start").schema)
-    found = with_alert_ids(found.join(seen, ["ticker", "window_start"], "left_anti")).persist()
+    found = with_alert_ids(found.join(seen, ["ticker", "window_start"], "left_anti"), alerts_path, STATISTICAL_ANOMALY).persist()
     try:
         written = write_batch(found, alerts_path, tick_id, skip_empty=True, writer=writer)
     finally:
@@ -253,6 +255,21 @@ def anomaly_tick(
     return spark.read.schema(found.schema).parquet(batch_folder(alerts_path, tick_id, writer))
 
 
+def append_anomalies(bars: DataFrame, alerts_path: str) -> bool:
+    """Append the alerts of the every-minute check over ``bars`` for bars that have none yet in the alert table.
+
+    Returns whether there were any.  A run that was cut short is repeated whole by the next.
+    """
+    spark, writer = bars.sparkSession, STATISTICAL_ANOMALY
+    keys = bars.select("ticker", "window_start")
+    done = read_batches(spark, alerts_path, keys.schema).where(F.col("writer") == writer).select(keys.columns)
+    number = 0
+    while is_committed(spark, alerts_path, number, writer):
+        number += 1
+    fresh = periodic_anomaly_alerts(bars).join(done, keys.columns, "left_anti")
+    return write_batch(with_alert_ids(fresh, alerts_path, writer), alerts_path, number, skip_empty=True, writer=writer)
+
+
 def start_periodic_anomaly_check(
     spark,
     read_bars: Callable[[], DataFrame],
