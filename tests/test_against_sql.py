@@ -17,9 +17,13 @@ from tickstream.plans import (
     board_sql,
     feed_sql,
     feeds,
+    replay_sql,
+    replays,
     sentiment,
     sentiment_sql,
     streams,
+    studies,
+    study_sql,
     vendor,
     vendor_sql,
 )
@@ -27,6 +31,14 @@ from tickstream.plans import (
 CASES = [
     (board.news_price_impact, board_sql.PRICE_IMPACT_SQL, ()),
     (board.ticker_day_board, board_sql.DAY_BOARD_SQL, ()),
+    (replays.bar_upsert_replay, replay_sql.BAR_VERSIONS_SQL, ()),
+    (replays.late_bar_repair, replay_sql.REPAIRED_BARS_SQL, ()),
+    (studies.news_move_alerts, study_sql.MOVE_ALERTS_SQL, ()),
+    (studies.alert_episodes, study_sql.EPISODES_SQL, ()),
+    (studies.alert_backtest, study_sql.BACKTEST_SQL, ()),
+    (studies.market_reaction_lexicon, study_sql.REACTION_WORDS_SQL, ()),
+    (studies.ticker_comovement, study_sql.COMOVEMENT_SQL, ()),
+    (vendor.streamed_frame_ingest, vendor_sql.TOPIC_TRADES_SQL, ()),
     (feeds.decode_trade_records_job, feed_sql.DECODED_TRADES_SQL, ()),
     (feeds.decode_news_records_job, feed_sql.DECODED_NEWS_SQL, ()),
     (feeds.filter_basket, feed_sql.BASKET_TRADES_SQL, ()),
@@ -120,3 +132,8 @@ def test_results_do_not_depend_on_session_zone(spark, sf001, job, sql):
         assert_same_rows(job(spark, sf001), con, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_paced_join_matches_sql(spark, sf0001):
+    con = duckdb_for(sf0001)
+    assert_same_rows(replays.paced_join_alerts(spark, sf0001), con, replay_sql.PACED_ALERTS_SQL)

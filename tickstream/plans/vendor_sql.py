@@ -95,3 +95,5 @@ SELECT r.response_id, r.ticker, timezone('UTC', r.requested_at) AS requested_at,
 FROM news_responses r LEFT JOIN first_seen f USING (response_id)
 GROUP BY r.response_id, r.ticker, r.requested_at
 """
+
+TOPIC_TRADES_SQL = f"SELECT key, ticker, price, volume, trade_timestamp, received_at FROM ({FRAME_RECORDS_SQL})"

@@ -20,13 +20,14 @@ from __future__ import annotations
 import contextlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators import bars as bar_ops
 from tickstream.operators import correlate
 from tickstream.operators.anomaly import anomaly_alerts, latest_bar_zscores, periodic_anomaly_alerts
+from tickstream.operators.filters import filter_basket
 from tickstream.schemas import STATISTICAL_ANOMALY
 from tickstream.sinks.notify import deliver
 from tickstream.sinks.tables import (
@@ -44,6 +45,9 @@ from tickstream.sources.decode import decode_news_records, decode_trade_records
 TRADE_DELAY = "2 minutes"
 NEWS_DELAY = "20 minutes"
 
+#: The session setting for the number of state partitions of new checkpoints.
+STATE_PARTITIONS = "tickstream.state.partitions"
+
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -80,15 +84,16 @@ def _query_conf(spark, settings: dict[str, str]):
 def _start(stream: DataFrame, writer, state_partitions: int | None, catch_up: bool = False) -> StreamingQuery:
     """Start ``writer`` with its state spread over ``state_partitions`` partitions in RocksDB.
 
-    The default is one state partition per core of the cluster: each
-    micro-batch then updates every state partition in one wave of tasks.
+    The default is the session's ``tickstream.state.partitions``, else one state
+    partition per core of the cluster: each micro-batch then updates every state
+    partition in one wave of tasks.  A checkpoint keeps its number for good.
     A catch-up run (process what is available, then stop) skips the extra
     batch that only advances the watermark: it emits nothing in these jobs
     (update mode, inner join, dedup), and the next run's first batch evicts
     the expired state instead.
     """
     spark = stream.sparkSession
-    parts = state_partitions or spark.sparkContext.defaultParallelism
+    parts = state_partitions or spark.conf.get(STATE_PARTITIONS, None) or spark.sparkContext.defaultParallelism
     settings = {
         "spark.sql.shuffle.partitions": str(parts),
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
@@ -332,6 +337,16 @@ def start_news_poll_ingest(
     return _start(replies, _writer(replies, checkpoint, trigger).foreachBatch(each_batch), None)
 
 
+def first_captures(frames: DataFrame, seen: DataFrame, horizon: str = "10 minutes") -> DataFrame:
+    """The frames whose ``frame_id`` did not come within ``horizon`` before them, in ``frames`` or in ``seen``."""
+    known = seen.select("frame_id", "received_at", F.lit(0).alias("_new"))
+    both = known.unionByName(frames.withColumn("_new", F.lit(1)), allowMissingColumns=True)
+    before = F.lag("received_at").over(Window.partitionBy("frame_id").orderBy("received_at", "_new"))
+    marked = both.withColumn("_before", before).where(F.col("_new") == 1)
+    fresh = F.col("_before").isNull() | (F.col("received_at") > F.col("_before") + F.expr(f"INTERVAL {horizon}"))
+    return marked.where(fresh).select(frames.columns)
+
+
 def start_trade_frame_ingest(
     frames: DataFrame,
     basket: DataFrame,
@@ -342,25 +357,33 @@ def start_trade_frame_ingest(
 ) -> StreamingQuery:
     """Publish the watchlist trades of a stream of captured frames, keyed by ticker.
 
-    A frame captured twice is dropped by ``frame_id`` while its copy is
-    within ``horizon`` of capture time (state is evicted behind the
-    watermark).  Trades are kept when their symbol equals a basket ticker
-    exactly (a stream-static semi join) and written to the topic folder as
-    key and JSON value, null fields kept; the checkpoint makes the folder
-    sink exactly-once.
+    A frame whose ``frame_id`` came up to ``horizon`` earlier is a repeated
+    capture and dropped.  Each batch leaves the ids of the last ``horizon`` in the
+    checkpoint folder for the next one, so that frames in capture order give the same
+    records however the stream is cut.  Trades are kept when their symbol equals
+    a basket ticker exactly, and written as key and JSON value, null fields kept.
+    A batch that is repeated after a stop publishes nothing again.
     """
     from tickstream.sinks.topic import keyed_records
     from tickstream.sources.vendor import normalize_trade_frames
 
-    unique = frames.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["frame_id"])
-    flat = normalize_trade_frames(unique, dedup=False).withColumn("received_at", F.unix_millis("received_at"))
-    keys = basket.select(F.col("ticker").alias("_basket")).where(F.col("_basket").isNotNull())
-    kept = flat.join(keys, flat["ticker"] == keys["_basket"], "left_semi")
-    records = keyed_records(kept, ("ticker", "price", "volume", "trade_timestamp", "received_at"))
-    writer = (
-        records.writeStream.format("parquet")
-        .option("path", topic_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-    )
-    return _start(records, writer, None, _catching_up(trigger))
+    seen_path = f"{checkpoint.rstrip('/')}/seen-frames"
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        name = query_name(spark, checkpoint)
+        ids = batch.select("frame_id", "received_at")
+        earlier = [batch_folder(seen_path, batch_id - 1, name)] if batch_id else []
+        seen = read_batches(spark, seen_path, ids.schema, earlier).select(ids.columns)
+        flat = normalize_trade_frames(first_captures(batch, seen, horizon), dedup=False)
+        kept = filter_basket(flat.withColumn("received_at", F.unix_millis("received_at")), basket)
+        records = keyed_records(kept, ("ticker", "price", "volume", "trade_timestamp", "received_at"))
+        write_batch(records, topic_path, batch_id, writer=name)
+        latest = seen.unionByName(ids).groupBy("frame_id").agg(F.max("received_at").alias("received_at")).persist()
+        try:
+            newest = latest.agg(F.max("received_at")).first()[0]
+            write_batch(latest.where(F.col("received_at") >= F.lit(newest) - F.expr(f"INTERVAL {horizon}")), seen_path, batch_id, writer=name)
+        finally:
+            latest.unpersist()
+
+    return _start(frames, _writer(frames, checkpoint, trigger).foreachBatch(each_batch), None, _catching_up(trigger))
