@@ -43,8 +43,10 @@ def _source(spark: SparkSession, args, kind: str) -> DataFrame:
     topic = getattr(args, f"{kind}_topic")
     if args.servers:
         offsets = "earliest" if kind == "news" and args.command == "correlate" else args.starting_offsets
-        return stream_feed(spark, bootstrap_servers=args.servers, topic=topic, starting_offsets=offsets)
-    return spread_stream(spark.readStream.schema(schemas.FEED_RECORD).parquet(folder))
+        records = stream_feed(spark, bootstrap_servers=args.servers, topic=topic, starting_offsets=offsets)
+    else:
+        records = stream_feed(spark, folder)
+    return spread_stream(records) if args.spread else records
 
 
 def _notifications(batch: DataFrame) -> DataFrame:
@@ -67,6 +69,7 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
     parser.add_argument("--trades-folder")
     parser.add_argument("--news-folder")
     parser.add_argument("--starting-offsets", default="latest")
+    parser.add_argument("--spread", action="store_true", help="deal records over all cores: for topics with fewer partitions than cores")
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--bars", help="bar table folder (change log)")
     parser.add_argument("--base", help="stored bar table to upsert over")

@@ -81,6 +81,11 @@ def _query_conf(spark, settings: dict[str, str]):
                 spark.conf.set(k, v)
 
 
+def kept_progress(spark, updates: int):
+    """Queries started inside keep their last ``updates`` progress reports; Spark's default is 100."""
+    return _query_conf(spark, {"spark.sql.streaming.numRecentProgressUpdates": str(updates)})
+
+
 def _start(stream: DataFrame, writer, state_partitions: int | None, catch_up: bool = False) -> StreamingQuery:
     """Start ``writer`` with its state spread over ``state_partitions`` partitions in RocksDB.
 
