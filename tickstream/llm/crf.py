@@ -25,9 +25,35 @@ class ChainModel:
     weights: np.ndarray
     moves: np.ndarray
 
+    def scores(self, tokens: np.ndarray) -> np.ndarray:
+        """The score of each tag for each token, without its neighbours' tags."""
+        total = np.zeros((len(tokens), self.weights.shape[1]))
+        for values in tokens.T:
+            total += self.weights[values]
+        return total
+
     def decode(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The likeliest tags (Viterbi) of chains that lie one after another in ``tokens``, one row of values each."""
-        scores = self.weights[tokens].sum(axis=1)
+        """The likeliest tags (Viterbi) of chains that lie one after another in ``tokens``, one row of values each.
+
+        Where tag 0 leads by more than any moves could make up for, it is part
+        of the best path; only the stretches between such tokens are searched.
+        """
+        scores, tags = self.scores(tokens), np.zeros(len(tokens), np.int8)
+        gains = (self.moves - self.moves[:, :1]).max(axis=0).clip(0) + (self.moves - self.moves[:1]).max(axis=1).clip(0)
+        unsure = np.flatnonzero((scores[:, :1] - scores <= gains)[:, 1:].any(axis=1))
+        if len(unsure) == 0:
+            return tags
+        chain = np.repeat(np.arange(len(lengths)), lengths)
+        first = np.append(True, (np.diff(unsure) > 1) | (np.diff(chain[unsure]) > 0))
+        last = np.append(first[1:], True)
+        bounded = np.append(chain, -1)
+        scores = scores[unsure]
+        scores[first] += self.moves[0] * (bounded[unsure[first] - 1] == chain[unsure[first]])[:, None]
+        scores[last] += self.moves[:, 0] * (bounded[unsure[last] + 1] == chain[unsure[last]])[:, None]
+        tags[unsure] = self._best_paths(scores, np.diff(np.flatnonzero(first), append=len(unsure)))
+        return tags
+
+    def _best_paths(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         order, active = _steps(lengths)
         first = (np.cumsum(lengths) - lengths)[order]
         back = np.zeros(scores.shape, np.int8)
@@ -36,7 +62,7 @@ class ChainModel:
             ways = best[:count, :, None] + self.moves
             back[first[:count] + step] = ways.argmax(axis=1)
             best[:count] = ways.max(axis=1) + scores[first[:count] + step]
-        tags = np.zeros(len(tokens), np.int8)
+        tags = np.zeros(len(scores), np.int8)
         now = best.argmax(axis=1)
         for step in range(len(active) - 1, -1, -1):
             count = active[step]
@@ -60,7 +86,7 @@ def train(tokens: np.ndarray, lengths: np.ndarray, tags: np.ndarray, values: int
     np.add.at(seen_moves, (tags[later - 1], tags[later]), 1)
     memory = [(np.zeros_like(x), np.zeros_like(x)) for x in (model.weights, model.moves)]
     for turn in range(1, steps + 1):
-        scores = model.weights[tokens].sum(axis=1)
+        scores = model.scores(tokens)
         ahead, behind = scores.copy(), np.zeros_like(scores)
         for step, count in enumerate(active[1:].tolist(), 1):
             place = first[:count] + step

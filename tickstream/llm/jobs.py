@@ -84,9 +84,8 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts, a digest of the spans in usual forms, and all spans."""
-    docs = _read(spark, root, "documents")
-    model = personal_data.learn_shapes(personal_data.tagged_words(docs))
-    return spans.summarise(personal_data.find_personal_data(docs, model), personal_data.KINDS)
+    found = personal_data.find_personal_data(_read(spark, root, "documents"), personal_data.learn_forms())
+    return spans.summarise(found, personal_data.KINDS)
 
 
 def token_file_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -1,16 +1,20 @@
-"""Personal data in texts: fixed patterns, and a conditional random field that knows their shapes.
+"""Personal data in texts: fixed patterns, and a conditional random field that knows other ways to write them.
 
 The patterns give mail and network addresses, payment cards and telephone
-numbers in their usual forms.  The random field learns from tagged words what
-such data look like and adds what the patterns miss, under kinds of its own
-(``likely_email`` and so on).
+numbers in their usual forms.  The random field reads every word with its
+neighbours.  It learns from a small table of labelled sentences how people
+write such data otherwise (``ann at example dot com``, numbers without a
+country code, cards with dots) and adds what the patterns miss, under kinds of
+its own (``likely_email`` and so on).
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +22,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.crf import ChainModel, train
+from tickstream.llm.personal_examples import EXAMPLES
 from tickstream.llm.spans import SPANS
-from tickstream.llm.sampling import few_rows
-from tickstream.llm.words import row_blocks, text_bytes, word_starts
+from tickstream.llm.words import code_points, hash_words, row_blocks, text_bytes, word_starts
 
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone")
 
-#: Texts whose words are tagged for training at most: those with the smallest hashes of their ids.
-TAGGED_TEXTS = 4_000
-
-#: Words around one with a digit or an at sign that are read with it.
-AROUND = 2
+#: Words on each side that are read with a word.
+AROUND = 3
+
+#: Words that tell what stands beside them.
+_CUES = (
+    "at (at) [at] @",
+    "dot (dot) [dot] . punkt (punkt)",
+    "com org net edu io",
+    "mail email e-mail write contact reach send address",
+    "call phone tel telephone telefon mobile cell fax ring dial text number rufen appelez llame",
+    "card visa mastercard credit debit karte pay charge",
+    "ip server host ping gateway client traffic connect",
+    "- / –",
+    "order invoice item id isbn parcel version section page chapter room year years flight population",
+)
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -78,93 +92,138 @@ def patterned(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-#: Values of each word feature: digits, letters, dots, dashes, first character, at sign, length.
-_SIZES = (7, 4, 5, 4, 4, 3, 6)
-_BASES = np.cumsum([0, *_SIZES[:-1]]).tolist()
-
-
-@lru_cache(maxsize=100_000)
-def _shape(word: bytes) -> tuple[int, ...]:
-    """The feature values of a word, numbered over all features."""
-    text = word.decode().strip(_EDGES[:6])
-    digits, letters = sum(c.isdigit() for c in text), sum(c.isalpha() for c in text)
-    at = text.find("@")
+#: How many values each feature of a word has: digits, letters, dots, dashes, colons, first character, at sign, length.
+_SIZES = (7, 4, 5, 4, 4, 4, 3, 6)
+_BASES = np.cumsum([0, *_SIZES]).tolist()
+_CUE_OF = {word: 1 + k for k, words in enumerate(_CUES) for word in words.split()}
+#: Sorts of words that neighbours are told apart by; 0 stands for none, beyond the ends of a text.
+_SORTS = 1 + len(_CUES) + 15
+_VALUES = _BASES[-1] + (2 * AROUND + 1) * _SORTS
+
+
+def _sort(word: str, digits: int, letters: int) -> int:
+    """What a word is to its neighbours."""
+    cue = _CUE_OF.get(word.strip(".,;:!?\"'").lower() or word)
+    if cue:
+        return cue
+    if "@" in word or re.search(r"[(\[]at[)\]]", word, re.IGNORECASE):
+        kind = 0
+    elif word.count(":") > 1 and letters + digits > 3:
+        kind = 1
+    elif digits and not letters:
+        bare = digits == len(word)
+        kind = (1 + min(digits, 5) if bare and digits < 7 else 7 if bare else 8 if digits < 7 else 9 if digits < 12 else 10)
+    elif digits:
+        kind = 11
+    elif re.search(r"\w\.\w", word):
+        kind = 12
+    else:
+        kind = 13 if word.isalpha() else 14
+    return 1 + len(_CUES) + kind
+
+
+def _look(word: bytes) -> tuple[int, ...]:
+    """The feature values of a word, numbered over all features, and its sort."""
+    text = word.decode()
+    bare = text.strip(_EDGES[:6])
+    digits, letters = sum("0" <= c <= "9" for c in bare), sum(c.isalpha() for c in bare)
+    at = bare.find("@")
     values = (
         digits if digits < 5 else 5 if digits < 12 else 6,
-        0 if not letters else 3 if letters == len(text) else 1 if letters < digits else 2,
-        min(text.count("."), 4),
-        min(text.count("-"), 3),
-        1 if text[:1] == "+" else 2 if text[:1] == "(" else 3 if text[:1].isdigit() else 0,
-        0 if at < 0 else 2 if "." in text[at:] and at else 1,
-        min(len(text) // 4, 5),
+        0 if not letters else 3 if letters == len(bare) else 1 if letters < digits else 2,
+        min(bare.count("."), 4),
+        min(bare.count("-"), 3),
+        min(bare.count(":"), 3),
+        1 if bare[:1] == "+" else 2 if bare[:1] in ("(", "[") else 3 if bare[:1].isdigit() else 0,
+        0 if at < 0 else 2 if "." in bare[at:] and at else 1,
+        min(len(bare) // 4, 5),
     )
-    return tuple(base + value for base, value in zip(_BASES, values, strict=True))
-
-
-class _Chains:
-    """The words of a block of texts that may be personal data, with their neighbours, as chains."""
-
-    def __init__(self, part: np.ndarray, offsets: np.ndarray) -> None:
-        starts, bounds = word_starts(part, offsets)
-        telling = np.flatnonzero(np.logical_or.reduceat(_TELLING[part], starts)) if len(starts) else np.empty(0, np.int64)
-        row = np.searchsorted(bounds, telling, "right") - 1
-        near = telling[:, None] + np.arange(-AROUND, AROUND + 1)
-        near = np.unique(near[(near >= bounds[row][:, None]) & (near < bounds[row + 1][:, None])])
-        self.rows = np.searchsorted(bounds, near, "right") - 1
-        ends = np.append(starts[1:], len(part))[near]
-        ends = np.minimum(ends, offsets[self.rows + 1])
-        self.starts = starts[near]
-        self.words = [part[a:b].tobytes().rstrip(b" \t\n\x0b\x0c\r") for a, b in zip(self.starts, ends, strict=True)]
-        begins = np.flatnonzero(np.append(True, (np.diff(near) > 1) | (np.diff(self.rows) > 0))) if len(near) else np.empty(0, np.int64)
-        self.lengths = np.diff(begins, append=len(near))
-        self.shapes = np.array([_shape(word) for word in self.words], np.int64).reshape(-1, len(_SIZES))
-
-
-def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, _Chains]]:
-    data, offsets = text_bytes(batch.column(1))
-    for first, last in row_blocks(offsets):
-        part, own = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-        yield first, part, own, _Chains(part, own)
+    return (*(base + value for base, value in zip(_BASES, values, strict=False)), _sort(bare or text, digits, letters))
 
 
-def _characters(part: np.ndarray, start: int, end: int) -> int:
-    """Code points between two places of UTF-8 text."""
-    return int(np.count_nonzero((part[start:end] & 0xC0) != 0x80))
+_known_look = lru_cache(maxsize=100_000)(_look)
 
 
-def tagged_words(docs: DataFrame, texts: int = TAGGED_TEXTS) -> DataFrame:
-    """A small table of word chains, tagged by the fixed patterns: ``shapes`` (flattened), ``tags`` (0 for none)."""
+class _Words:
+    """All words of a block of texts: ``starts``, the first of each text in ``bounds``, and feature values in ``looks``."""
 
-    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, part, own, chains in _blocks(batch):
-                spans = {int(row): patterned(part[own[row] : own[row + 1]].tobytes().decode()) for row in np.unique(chains.rows)}
-                tags = []
-                for row, start, word in zip(chains.rows.tolist(), chains.starts.tolist(), chains.words, strict=True):
-                    at = _characters(part, own[row], start) if spans[row] else 0
-                    tags.append(next((kind + 1 for a, kind, b in spans[row] if a < at + len(word.decode()) and at < b), 0))
-                cuts = np.cumsum(chains.lengths)[:-1]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([s.ravel() for s in np.split(chains.shapes, cuts)] if len(tags) else [], pa.list_(pa.int64())),
-                        pa.array(np.split(np.array(tags), cuts) if tags else [], pa.list_(pa.int64())),
-                    ],
-                    ["shapes", "tags"],
-                )
-
-    chosen = few_rows(docs.select("doc_id"), "doc_id", texts)
-    rows = docs.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id", "left_semi")
-    return rows.mapInArrow(tag, "shapes array<bigint>, tags array<bigint>")
-
-
-def learn_shapes(tagged: DataFrame, chains: int = 20_000) -> ChainModel:
-    """A model of personal data from at most ``chains`` rows of tagged words."""
-    taken = tagged.limit(chains).toArrow()
-    tags = [tags.values.to_numpy() for tags in taken["tags"]]
-    shapes = [shapes.values.to_numpy() for shapes in taken["shapes"]]
-    if not tags:
-        return train(np.empty((0, len(_SIZES)), np.int64), np.empty(0, np.int64), np.empty(0, np.int64), sum(_SIZES), len(KINDS) + 1)
-    return train(np.concatenate(shapes).reshape(-1, len(_SIZES)), np.array([len(t) for t in tags]), np.concatenate(tags), sum(_SIZES), len(KINDS) + 1)
+    def __init__(self, part: np.ndarray, offsets: np.ndarray) -> None:
+        self.part, self.offsets = part, offsets
+        self.starts, self.bounds = word_starts(part, offsets)
+        self.lengths = np.diff(self.bounds)
+        self.rows = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        if len(self.starts) == 0:
+            self.looks = np.empty((0, len(_SIZES) + 2 * AROUND + 1), np.int64)
+            return
+        _, example, same = np.unique(hash_words(part, self.starts), return_index=True, return_inverse=True)
+        words = [part[self.starts[k] : self.end(k)].tobytes() for k in example.tolist()]
+        # very long words are not kept in memory
+        looks = np.array([_known_look(word) if len(word) < 100 else _look(word) for word in words], np.int64)[same]
+        sorts = np.zeros(len(self.starts) + AROUND * (len(self.lengths) + 1), np.int64)
+        place = np.arange(len(self.starts)) + AROUND * (self.rows + 1)
+        sorts[place] = looks[:, -1]
+        near = [_BASES[-1] + (AROUND + k) * _SORTS + sorts[place + k] for k in range(-AROUND, AROUND + 1)]
+        self.looks = np.column_stack([looks[:, :-1], *near])
+
+    def end(self, word: int) -> int:
+        """Where a word ends in the bytes of the block."""
+        start = int(self.starts[word])
+        after = int(self.starts[word + 1]) if word + 1 < len(self.starts) else len(self.part)
+        after = min(after, int(self.offsets[self.rows[word] + 1]))
+        return start + len(self.part[start:after].tobytes().rstrip(b" \t\n\x0b\x0c\r"))
+
+
+def learn_forms(examples: Iterable[str] = tuple(EXAMPLES.strip().splitlines())) -> ChainModel:
+    """A model of how personal data are written, from labelled sentences.
+
+    ``<kind text>`` marks a piece of personal data of one of the ``KINDS``.
+    Without sentences, the model finds nothing.
+    """
+    texts, marks = [], []
+    for line in examples:
+        pieces = re.split(rf"<({'|'.join(KINDS)}) ([^>]*)>", line)
+        text, own = pieces[0], []
+        for kind, inner, after in zip(pieces[1::3], pieces[2::3], pieces[3::3], strict=True):
+            own.append((len(text.encode()), len((text + inner).encode()), KINDS.index(kind) + 1))
+            text += inner + after
+        texts.append(text)
+        marks.append(own)
+    words = _Words(*text_bytes(pa.array(texts, pa.string())))
+    within = words.starts - words.offsets[words.rows]
+    tags = [next((tag for a, b, tag in marks[row] if a <= at < b), 0) for row, at in zip(words.rows.tolist(), within.tolist(), strict=True)]
+    return train(words.looks, words.lengths[words.lengths > 0], np.array(tags, np.int64), _VALUES, len(KINDS) + 1)
+
+
+#: An address in words has something for the at sign and, later, for a dot.
+_SPELT = re.compile(r".(?:@|[(\[]at[)\]]|\bat\b).+?(?:\.\s?\w|\bdot\b|\bpunkt\b)", re.IGNORECASE | re.DOTALL)
+
+
+def _plausible(kind: int, text: str) -> bool:
+    """Whether a text that looks like personal data has the digits or the signs for it."""
+    if KINDS[kind] == "email":
+        return _SPELT.search(text) is not None
+    digits = "".join(c for c in text if "0" <= c <= "9")
+    if KINDS[kind] == "card":
+        return 12 <= len(digits) <= 19 and _passes_luhn(digits)
+    return KINDS[kind] != "phone" or 7 <= len(digits) <= 15
+
+
+def _likely(words: _Words, model: ChainModel) -> Iterator[tuple[int, int, int, int]]:
+    """(row, start, kind, end) of what the model finds in a block, in code points of the row."""
+    tags = model.decode(words.looks, words.lengths)
+    tagged = np.flatnonzero(tags)
+    if len(tagged) == 0:
+        return
+    points = code_points(words.part)
+    fresh = np.append(True, (np.diff(tagged) > 1) | (np.diff(tags[tagged]) != 0) | (np.diff(words.rows[tagged]) != 0))
+    for first, last in zip(tagged[fresh].tolist(), tagged[np.append(fresh[1:], True)].tolist(), strict=True):
+        row, start = int(words.rows[first]), int(words.starts[first])
+        text = words.part[start : words.end(last)].tobytes().decode()
+        inner = text.rstrip(".,;:!?\"'").lstrip(".,;:!?\"'")
+        kind = int(tags[first]) - 1
+        if inner and _plausible(kind, inner):
+            at = int(points[start] - points[words.offsets[row]]) + text.index(inner)
+            yield row, at, kind, at + len(inner)
 
 
 def find_personal_data(docs: DataFrame, model: ChainModel) -> DataFrame:
@@ -177,26 +236,18 @@ def find_personal_data(docs: DataFrame, model: ChainModel) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[list[tuple[int, int, int]]] = [[] for _ in range(batch.num_rows)]
-            for first, part, own, chains in _blocks(batch):
-                # every pattern has a digit or an at sign, so texts without such words have no match
-                for row in np.unique(chains.rows).tolist():
+            data, offsets = text_bytes(batch.column(1))
+            for first, last in row_blocks(offsets):
+                part, own = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+                # every pattern has a digit or an at sign, so other texts have no match
+                for row in np.unique(np.searchsorted(own, np.flatnonzero(_TELLING[part]), "right") - 1).tolist():
                     found[first + row] = patterned(part[own[row] : own[row + 1]].tobytes().decode())
-                if len(chains.lengths) == 0:
-                    continue
-                tags = model.decode(chains.shapes, chains.lengths)
-                fresh = np.ones(len(tags), bool)
-                fresh[1:] = tags[1:] != tags[:-1]
-                fresh[np.cumsum(chains.lengths)[:-1]] = True
-                cuts = np.flatnonzero(fresh)
-                for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(tags)], strict=True):
-                    if tags[a] == 0:
-                        continue
-                    row, start, end = int(chains.rows[a]), int(chains.starts[a]), int(chains.starts[b - 1]) + len(chains.words[b - 1])
-                    text = part[start:end].tobytes().decode()
-                    at = _characters(part, own[row], start) + len(text) - len(text.lstrip(_EDGES))
-                    span = (at, len(KINDS) + int(tags[a]) - 1, at + len(text.strip(_EDGES)))
-                    if span[2] > at and not any(s < span[2] and at < e for s, _, e in found[first + row]):
-                        found[first + row].append(span)
+                more: dict[int, list[tuple[int, int, int]]] = {}
+                for row, *span in _likely(_Words(part, own), model):
+                    more.setdefault(first + row, []).append((span[0], len(KINDS) + span[1], span[2]))
+                for row, spans in more.items():
+                    starts, reach = [s for s, _, _ in found[row]], [0, *accumulate((e for _, _, e in found[row]), max)]
+                    found[row] += [span for span in spans if reach[bisect_left(starts, span[2])] <= span[0]]
             names = [*KINDS, *(f"likely_{kind}" for kind in KINDS)]
             spans = [[{"kind": names[k], "start": start, "end": end} for start, k, end in sorted(row)] for row in found]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

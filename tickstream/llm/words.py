@@ -48,6 +48,13 @@ def row_blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[
         first = last
 
 
+def code_points(data: np.ndarray) -> np.ndarray:
+    """How many code points of UTF-8 text start before each byte, and in all (one more entry than bytes)."""
+    counts = np.zeros(len(data) + 1, np.int64)
+    np.cumsum((data & 0xC0) != 0x80, out=counts[1:])
+    return counts
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case and everything else as it is."""
     return _LOWER[data]
