@@ -8,6 +8,7 @@ over classes of bytes that no rule tells apart.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -143,10 +144,11 @@ class _Steps:
 class Automaton:
     """Finds where any of up to 32 patterns may end, in one pass over the bytes.
 
-    ``patterns`` are (expression, whether letters match in either case).
+    ``patterns`` are (expression, whether letters match in either case).  An
+    ``anchored`` automaton starts a match where it is told to, not anywhere.
     """
 
-    def __init__(self, patterns: list[tuple[str, bool]]) -> None:
+    def __init__(self, patterns: list[tuple[str, bool]], anchored: bool = False) -> None:
         steps = _Steps()
         start = steps.state()
         ends = []
@@ -161,13 +163,13 @@ class Automaton:
         self.classes = np.zeros(256, np.uint8)
         for k, members in enumerate(alike.values()):
             self.classes[members] = k
-        table, accepts = self._deterministic(steps, start, ends, [members[0] for members in alike.values()])
+        table, accepts = self._deterministic(steps, start, ends, [members[0] for members in alike.values()], anchored)
         self._minimise(table, accepts)
 
     @staticmethod
-    def _deterministic(steps: _Steps, start: int, ends: list[int], examples: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Subset construction; the start is in every subset, so a match may begin anywhere."""
-        origin = steps.reach({start})
+    def _deterministic(steps: _Steps, start: int, ends: list[int], examples: list[int], anchored: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Subset construction; unless ``anchored``, the start is in every subset, so a match may begin anywhere."""
+        origin, again = steps.reach({start}), set() if anchored else {start}
         numbers, todo, rows, accepts = {origin: 0}, [origin], [], []
         while todo:
             subset = todo.pop(0)
@@ -175,7 +177,7 @@ class Automaton:
             moves = [steps.moves[s] for s in subset if s in steps.moves]
             row = []
             for byte in examples:
-                near = steps.reach({start} | {to for codes, to in moves if byte in codes})
+                near = steps.reach(again | {to for codes, to in moves if byte in codes})
                 if near not in numbers:
                     numbers[near] = len(numbers)
                     todo.append(near)
@@ -237,3 +239,32 @@ class Automaton:
             row = int(np.searchsorted(gaps, first))
             out.append((row, first - row, last - row, bits))
         return out
+
+
+class Matcher:
+    """All matches of one pattern in a stretch of bytes, by an anchored automaton; the pattern matches no empty text."""
+
+    def __init__(self, pattern: str, any_case: bool) -> None:
+        automaton = Automaton([(pattern, any_case)], anchored=True)
+        self.start, self.ends = automaton.start, (automaton.accepts > 0).tolist()
+        moves = automaton.table[:, automaton.classes]
+        # the state that no match gets out of
+        stuck = (moves == np.arange(len(moves))[:, None]).all(axis=1) & (automaton.accepts == 0)
+        self.stuck = int(np.flatnonzero(stuck)[0]) if stuck.any() else -1
+        self.moves = moves.tolist()
+
+    def matches(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+        """(start, shortest end, longest end) from left to right; the next match is sought after the longest end."""
+        at = 0
+        while at < len(text):
+            state, shortest, longest = self.start, 0, 0
+            for place in range(at, len(text)):
+                state = self.moves[state][text[place]]
+                if state == self.stuck:
+                    break
+                if self.ends[state]:
+                    longest = place + 1
+                    shortest = shortest or longest
+            if longest:
+                yield at, shortest, longest
+            at = longest or at + 1
