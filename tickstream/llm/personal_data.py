@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tickstream.llm.crf import ChainModel, train
 from tickstream.llm.personal_examples import EXAMPLES
 from tickstream.llm.spans import SPANS
-from tickstream.llm.words import code_points, hash_words, row_blocks, text_bytes, word_starts
+from tickstream.llm.words import WHITESPACE, code_points, hash_words, row_blocks, text_bytes, word_starts
 
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -122,10 +122,19 @@ def _sort(word: str, digits: int, letters: int) -> int:
     return 1 + len(_CUES) + kind
 
 
+#: Feature values of words of letters only, by length and by cue.
+_LETTERS_ONLY = [
+    [(*(base + 3 * (k == 1) + size * (k == 7) for k, base in enumerate(_BASES[:-1])), cue or 1 + len(_CUES) + 13) for cue in range(1 + len(_CUES))]
+    for size in range(6)
+]
+
+
 def _look(word: bytes) -> tuple[int, ...]:
     """The feature values of a word, numbered over all features, and its sort."""
     text = word.decode()
     bare = text.strip(_EDGES[:6])
+    if bare.isalpha():  # most words
+        return _LETTERS_ONLY[min(len(bare) // 4, 5)][_CUE_OF.get(bare.lower(), 0)]
     digits, letters = sum("0" <= c <= "9" for c in bare), sum(c.isalpha() for c in bare)
     at = bare.find("@")
     values = (
@@ -145,18 +154,21 @@ _known_look = lru_cache(maxsize=100_000)(_look)
 
 
 class _Words:
-    """All words of a block of texts: ``starts``, the first of each text in ``bounds``, and feature values in ``looks``."""
+    """All words of a block of texts: ``starts`` and ``ends``, the first of each text in ``bounds``, and feature values in ``looks``."""
 
     def __init__(self, part: np.ndarray, offsets: np.ndarray) -> None:
         self.part, self.offsets = part, offsets
         self.starts, self.bounds = word_starts(part, offsets)
+        filled = np.flatnonzero(~np.isin(part, WHITESPACE))
+        self.ends = filled[np.searchsorted(filled, np.append(self.starts[1:], len(part))[: len(self.starts)]) - 1] + 1 if len(filled) else self.starts
         self.lengths = np.diff(self.bounds)
         self.rows = np.repeat(np.arange(len(self.lengths)), self.lengths)
         if len(self.starts) == 0:
             self.looks = np.empty((0, len(_SIZES) + 2 * AROUND + 1), np.int64)
             return
         _, example, same = np.unique(hash_words(part, self.starts), return_index=True, return_inverse=True)
-        words = [part[self.starts[k] : self.end(k)].tobytes() for k in example.tolist()]
+        raw = part.tobytes()
+        words = [raw[a:b] for a, b in zip(self.starts[example].tolist(), self.ends[example].tolist(), strict=True)]
         # very long words are not kept in memory
         looks = np.array([_known_look(word) if len(word) < 100 else _look(word) for word in words], np.int64)[same]
         sorts = np.zeros(len(self.starts) + AROUND * (len(self.lengths) + 1), np.int64)
@@ -165,13 +177,6 @@ class _Words:
         near = [_BASES[-1] + (AROUND + k) * _SORTS + sorts[place + k] for k in range(-AROUND, AROUND + 1)]
         self.looks = np.column_stack([looks[:, :-1], *near])
 
-    def end(self, word: int) -> int:
-        """Where a word ends in the bytes of the block."""
-        start = int(self.starts[word])
-        after = int(self.starts[word + 1]) if word + 1 < len(self.starts) else len(self.part)
-        after = min(after, int(self.offsets[self.rows[word] + 1]))
-        return start + len(self.part[start:after].tobytes().rstrip(b" \t\n\x0b\x0c\r"))
-
 
 def learn_forms(examples: Iterable[str] = tuple(EXAMPLES.strip().splitlines())) -> ChainModel:
     """A model of how personal data are written, from labelled sentences.
@@ -218,7 +223,7 @@ def _likely(words: _Words, model: ChainModel) -> Iterator[tuple[int, int, int, i
     fresh = np.append(True, (np.diff(tagged) > 1) | (np.diff(tags[tagged]) != 0) | (np.diff(words.rows[tagged]) != 0))
     for first, last in zip(tagged[fresh].tolist(), tagged[np.append(fresh[1:], True)].tolist(), strict=True):
         row, start = int(words.rows[first]), int(words.starts[first])
-        text = words.part[start : words.end(last)].tobytes().decode()
+        text = words.part[start : words.ends[last]].tobytes().decode()
         inner = text.rstrip(".,;:!?\"'").lstrip(".,;:!?\"'")
         kind = int(tags[first]) - 1
         if inner and _plausible(kind, inner):
