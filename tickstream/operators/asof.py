@@ -38,8 +38,10 @@ def last_prices(points: DataFrame, trades: DataFrame, keys: Sequence[str], price
     own = points.select(*keys, "ticker", "since", "until", last.alias("_slot"))
     earlier = points.where(first < last).select(*keys, "ticker", "since", "until", F.explode(F.sequence(first, last - 1)).alias("_slot"))
 
+    # a point has a row for each slot that it looks back on, which size estimates do not
+    # know: Spark would send them all to every machine, so both sides are sorted instead
     def inside(side: DataFrame, found: DataFrame) -> DataFrame:
-        return side.join(found, ["ticker", "_slot"]).where(F.col("event_time").between(F.col("since"), F.col("until")))
+        return side.hint("merge").join(found, ["ticker", "_slot"]).where(F.col("event_time").between(F.col("since"), F.col("until")))
 
     seen = inside(own, timed).unionByName(inside(earlier, ends))
     return seen.groupBy(*keys).agg(F.max(F.struct(*order))["price"].alias(price_col))
