@@ -7,6 +7,7 @@ import json
 
 from tickstream import schemas
 from tickstream.operators.asof import last_prices
+from tickstream.operators.correlate import trade_news_pairs
 from tickstream.plans.board import news_price_impact
 from tickstream.session import new_work_dir
 
@@ -39,3 +40,11 @@ def test_price_impact_sorts_articles_with_trades(spark):
     assert [(r["url"], r["price_before"], r["price_after"]) for r in found.collect()] == [("u", 2.0, None)]
     joins = [line for line in plan_of(found).splitlines() if "Join" in line and "_slot" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_news_copies_are_sorted_with_trades(spark):
+    trades = spark.createDataFrame([("A", NOON)], "ticker string, event_time timestamp")
+    news = spark.createDataFrame([("A", "h", NOON - dt.timedelta(minutes=15))], "ticker string, headline string, news_time timestamp")
+    pairs = trade_news_pairs(trades, news)
+    assert [r["n_headline"] for r in pairs.collect()] == ["h"]
+    assert "Broadcast" not in plan_of(pairs)

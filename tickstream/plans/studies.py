@@ -11,7 +11,7 @@ from tickstream.functions.math import pct_move
 from tickstream.functions.text import article_text
 from tickstream.operators import alerts, correlate, dedup, sentiment
 from tickstream.operators.asof import prices_at
-from tickstream.operators.bars import ohlcv_bars
+from tickstream.operators.bars import arrival_rank, ohlcv_bars
 from tickstream.plans.alerts import clean_trade_news_alerts
 from tickstream.plans.bars import feed_anomaly_backfill
 from tickstream.plans.board import news_price_impact
@@ -72,20 +72,22 @@ def alert_episodes(spark: SparkSession, root: str, gap_minutes: int = 15) -> Dat
 
     Alerts of one minute are never apart by more than the gap (which is at least
     a minute), so they are added up by minute first: the pauses are then looked for
-    among one row per ticker and minute, however many alerts there were.
+    among one row per ticker and minute, however many alerts there were.  All that is
+    added up has a fixed width, so the alerts themselves are never sorted or kept.
     """
     warned = clean_trade_news_alerts(spark, root)
-    article = F.struct("event_time", "trade_partition", "trade_offset", "url", "headline")
-    warned = warned.select("ticker", "event_time", "price", "url", article.alias("article"), F.lit(None).cast("double").alias("z"))
+    place = arrival_rank("event_time", 60, "trade_partition", "trade_offset")
+    warned = warned.select("ticker", "event_time", "price", "url", "headline", place.alias("place"), F.lit(None).cast("double").alias("z"))
     odd = feed_anomaly_backfill(spark, root)
     odd = odd.select("ticker", (F.col("window_start") + _minutes(1)).alias("event_time"), F.col("close").alias("price"), F.abs("z_score").alias("z"))
     both = warned.unionByName(odd, allowMissingColumns=True).withColumn("minute", F.date_trunc("minute", "event_time"))
 
-    is_news = F.col("article").isNotNull()
-    by_article = both.groupBy("ticker", "minute", "url").agg(
-        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("article").alias("news"), F.count_if(~is_news).alias("odd"),
-        F.min("price").alias("low"), F.max("price").alias("high"), F.max("z").alias("z"), F.min("article").alias("article"),
+    # news alerts have a url, anomalies none; a url has one headline
+    by_article = both.groupBy("ticker", "minute", "url", "headline").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("url").alias("news"), F.count_if(F.col("url").isNull()).alias("odd"),
+        F.min("price").alias("low"), F.max("price").alias("high"), F.max("z").alias("z"), F.min("place").alias("place"),
     )
+    by_article = by_article.withColumn("article", F.when(F.col("url").isNotNull(), F.struct("first", "place", "url", "headline")))
     minutes = by_article.groupBy("ticker", "minute").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     in_order = Window.partitionBy("ticker").orderBy("minute")
     pause = F.col("first") > F.lag("last").over(in_order) + _minutes(gap_minutes)
