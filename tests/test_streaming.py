@@ -12,6 +12,7 @@ from tickstream import schemas
 from tickstream.plans.streams import _render_notifications
 from tickstream.sinks.tables import batch_folder, read_batches, read_table_rows, write_batch
 from tickstream.sinks.upsert import UpsertTable
+from tickstream.sources.tables import stream_table
 from tickstream.streaming import jobs
 
 UTC = dt.timezone.utc
@@ -400,6 +401,19 @@ def test_join_state_is_evicted_as_watermarks_advance(spark, sf001):
     assert sum(r["input_rows"] for r in report) > 0
 
 
+def test_state_rows_are_counted_on_request_only(spark, sf0001):
+    def held() -> int:
+        work = tempfile.mkdtemp(prefix="state-rows-")
+        stream = jobs.minute_bar_stream(stream_table(spark, sf0001, "trade_feed", schemas.FEED_RECORD))
+        query = jobs.start_append(stream, f"{work}/bars", f"{work}/checkpoint")
+        query.awaitTermination()
+        return sum(int(o["numRowsTotal"]) for o in query.recentProgress[-1]["stateOperators"])
+
+    assert held() <= 0
+    with jobs.counted_state(spark):
+        assert held() > 0
+
+
 def test_two_queries_write_one_table_and_half_written_batches_stay_hidden(spark):
     work = tempfile.mkdtemp(prefix="writers-")
     df = spark.createDataFrame([("A", 1.0)], "ticker STRING, price DOUBLE")
