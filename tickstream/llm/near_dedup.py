@@ -6,9 +6,10 @@ their similarity by counting bits; what passes is confirmed on the full
 shingle sets.  Texts with equal sets count as one text throughout.
 
 A group of similar texts is not compared pair by pair.  Each text first meets
-one text only, the smallest that shares a band with it; texts found to hang together
-are then one component.  Only pairs across components are still compared, so
-every link that can join two components is looked at.
+only the smallest and the largest text in each of its bands: these differ from band
+to band, so a group hangs together even if some of them are like few others.
+Texts found to hang together are then one component.  Only pairs across components
+are still compared, so every link that can join two components is looked at.
 """
 
 from __future__ import annotations
@@ -176,14 +177,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
         "nodes",
     )
     spread = nodes.select("node", F.explode("bands").alias("band"))
-    shared = spread.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").drop("high")
+    shared = spread.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = stored(spread.join(shared, "band"), "members")
     # stored, so that its size is known: only texts that share a bucket are looked at closely
-    first = stored(members.groupBy("node").agg(F.min("low").alias("low")), "first")
-    sharing = first.select(F.col("node").alias("doc_id"))
+    sharing = stored(members.select(F.col("node").alias("doc_id")).distinct(), "sharing")
     texts = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(sharing, "doc_id", "left_semi"), "texts")
 
-    met = first.where("low < node").select(F.col("node").alias("a"), F.col("low").alias("b"))
+    ends = F.array(F.struct(F.col("node").alias("a"), F.col("low").alias("b")), F.struct(F.col("high").alias("a"), F.col("node").alias("b")))
+    met = stored(members.select(F.inline(ends)).where("a > b").distinct(), "met")
     links = stored(_confirmed(met, texts, words, percent), "links")
     groups = stored(connected_components(spark, links, f"{work}/first-groups"), "groups")
 
