@@ -509,3 +509,20 @@ def test_join_forgets_news_beyond_the_look_back(spark):
     held = {r[0] for r in state.select("value.n_headline").distinct().collect()}
     assert held == {"h10"}
     assert read_table_rows(spark, f"{work}/alerts", schemas.ALERT).count() == 6
+
+
+def test_join_state_holds_bundles_of_trades(spark):
+    # made-up trades of one ticker, one a second, and an article before them; one trade is an hour behind
+    work, base = tempfile.mkdtemp(prefix="bundles-"), 1_772_458_800
+    times = [base + k for k in range(600)]
+    times.insert(300, base - 3600)
+    trades = [{"ticker": "A", "price": float(k), "volume": 1, "trade_timestamp": t * 1000, "received_at": 0} for k, t in enumerate(times)]
+    _records(spark, trades, 0).coalesce(1).write.parquet(f"{work}/trades")
+    article = {"ticker": "A", "headline": "h", "url": "u", "published_at": base + 100}
+    _records(spark, [article], 0).coalesce(1).write.parquet(f"{work}/news")
+    stream = jobs.news_alert_stream(_stream(spark, f"{work}/trades"), _stream(spark, f"{work}/news"))
+    _run(jobs.start_append(stream, f"{work}/alerts", f"{work}/ck"))
+    held = spark.read.format("statestore").option("joinSide", "left").load(f"{work}/ck").select("value.trades")
+    assert sorted(r[0] for r in held.select(F.size("trades")).collect()) == [1, 300, 300]
+    alerts = read_table_rows(spark, f"{work}/alerts", schemas.ALERT)
+    assert sorted(r["price"] for r in alerts.collect()) == [float(k) for k, t in enumerate(times) if t >= base + 100]
